@@ -125,19 +125,28 @@ def legacy_labels(per_pair_panel: DataFrame, horizon: int = settings.HORIZON, **
                            F.greatest("fixed_breakout", "tone_crash")).cast("int").alias("legacy_label"))
 
 
-def sigma_frame(panel: DataFrame, window: int = settings.BASELINE_WINDOW,
-                k: float = settings.SIGMA_K, horizon: int = settings.HORIZON) -> DataFrame:
-    """The first, rejected rule: next-week conflict volume above the 30-day
-    mean plus k standard deviations of the trailing 7-day conflict sum."""
-    s7 = panel.select(*panel.columns,
-                      F.sum("conflict_events").over(W.trail(horizon)).alias("_s7"),
-                      W.forward_sum_col("conflict_events", horizon).alias("future_volume"))
-    stats = s7.select(*s7.columns,
+def with_sigma(panel: DataFrame, window: int = settings.BASELINE_WINDOW,
+               k: float = settings.SIGMA_K, horizon: int = settings.HORIZON,
+               flag: str = "sigma") -> DataFrame:
+    """Add the first, rejected rule: next-week conflict volume above the
+    30-day mean plus k standard deviations of the trailing 7-day conflict
+    sum (both sides weekly).  Adds ``mean30``, ``std30`` and ``flag``."""
+    cols = panel.columns
+    if "future_volume" not in cols:
+        panel = panel.withColumn("future_volume", W.forward_sum_col("conflict_events", horizon))
+    s7 = panel.withColumn("_s7", F.sum("conflict_events").over(W.trail(horizon)))
+    stats = s7.select(*panel.columns,
                       W.rolling_mean_col("_s7", window).alias("mean30"),
                       W.rolling_std_col("_s7", window).alias("std30"))
     bar = F.round(F.col("mean30") + F.lit(k) * F.col("std30"), 9)
-    return stats.select("event_date", "pair_id", "future_volume", "mean30", "std30",
-                        (F.col("future_volume") > bar).cast("int").alias("sigma_flag"))
+    return stats.withColumn(flag, (F.col("future_volume") > bar).cast("int"))
+
+
+def sigma_frame(panel: DataFrame, **kw) -> DataFrame:
+    """Per panel row: forward volume, the 30-day mean and deviation of the
+    weekly conflict sum, and the sigma flag."""
+    return with_sigma(panel, flag="sigma_flag", **kw).select(
+        "event_date", "pair_id", "future_volume", "mean30", "std30", "sigma_flag")
 
 
 def base_rate(labelled: DataFrame, label: str = "label") -> DataFrame:

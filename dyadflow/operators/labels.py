@@ -69,8 +69,8 @@ def with_thresholds(windowed: DataFrame, scalars: DataFrame | None = None) -> tu
     thresholds of an earlier run, so old labels do not move as data arrives.
     """
     t = thresholds(windowed) if scalars is None else scalars
-    return (t.select("alpha").scalar(), t.select("v_critical").scalar(),
-            t.select("mask_from").scalar())
+    one = t.select(F.struct("alpha", "v_critical", "mask_from")).scalar()
+    return one["alpha"], one["v_critical"], one["mask_from"]
 
 
 def escalation_frame(windowed: DataFrame, scalars: DataFrame | None = None,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from dyadflow import settings
 from dyadflow.functions import pair_key, utc_day
 from dyadflow.operators import cleaning, labels, panel, windows
+from dyadflow.session import materialize
 from dyadflow.sources.tables import read_table
 
 FEATURE_COLUMNS = (
@@ -34,7 +35,12 @@ def clean_events_of(raw: DataFrame, as_of: dt.date = settings.DEFAULT_AS_OF,
 
 
 def rollup_of(raw: DataFrame, **kw) -> DataFrame:
-    return panel.daily_rollup(clean_events_of(raw, **kw))
+    """The daily rollup, computed once and checkpointed.
+
+    Everything downstream (pair list, day range, panel, windows, thresholds)
+    reads this small table, so the event feed is scanned exactly once per
+    job however many branches the plan has."""
+    return materialize(panel.daily_rollup(clean_events_of(raw, **kw)))
 
 
 def global_panel_of(raw: DataFrame, **kw) -> DataFrame:
@@ -46,8 +52,11 @@ def per_pair_panel_of(raw: DataFrame, **kw) -> DataFrame:
 
 
 def labelled_frame_of(raw: DataFrame, scalars: DataFrame | None = None, **kw) -> DataFrame:
-    """Panel + features + forward outcomes + rule flags + masked label."""
-    windowed = windows.feature_columns(global_panel_of(raw, **kw))
+    """Panel + features + forward outcomes + rule flags + masked label.
+
+    The windowed panel is checkpointed: the thresholds pass and the labelling
+    pass both read it."""
+    windowed = materialize(windows.feature_columns(global_panel_of(raw, **kw)))
     return labels.escalation_frame(windowed, scalars)
 
 

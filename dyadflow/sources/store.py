@@ -4,10 +4,12 @@ deletes data it did not just create."""
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as _F
 
 
 def new_version_id(prefix: str = "v") -> str:
@@ -32,3 +34,58 @@ def write_new(df: DataFrame, path: str) -> str:
     """Write ``df`` to a folder that must not exist yet."""
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+# ----------------------------------------------------------- versioned tables
+#
+# A versioned table is a folder with ``data/version=<n>/attempt=<id>`` parts
+# and a commit log ``_log/version=<n>/attempt=<id>``.  A version counts only
+# once its log record exists, so a write that stopped half way is never
+# read; replaying the same version (as a restarted micro-batch does) writes a
+# second attempt with the same content, and readers take one attempt.
+
+_LOG_SCHEMA = "version bigint, attempt string"
+
+
+def commit_version(df: DataFrame, root: str, version: int) -> str:
+    """Write ``df`` as ``version`` of the table at ``root`` and commit it."""
+    attempt = new_version_id("a")
+    part = os.path.join(root, "data", f"version={version}", f"attempt={attempt}")
+    df.write.mode("errorifexists").parquet(part)
+    spark = df.sparkSession
+    spark.createDataFrame([(int(version), attempt)], _LOG_SCHEMA).coalesce(1) \
+         .write.mode("errorifexists").parquet(os.path.join(root, "_log", f"version={version}", f"attempt={attempt}"))
+    return part
+
+
+def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """(version, attempt) of the newest committed version, or ``None``."""
+    log = try_read(spark, os.path.join(root, "_log"), "version bigint, attempt string")
+    if log is None:
+        return None
+    row = log.groupBy("version").agg(_F.min("attempt").alias("attempt")) \
+             .orderBy(_F.desc("version")).first()
+    return None if row is None else (int(row["version"]), row["attempt"])
+
+
+def read_version(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
+    """The newest committed version of the table at ``root``."""
+    head = latest_version(spark, root)
+    if head is None:
+        return None
+    version, attempt = head
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(os.path.join(root, "data", f"version={version}", f"attempt={attempt}"))
+
+
+def read_committed(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Every committed version of an append-only table (one attempt each),
+    as one DataFrame; empty when nothing is committed yet."""
+    log = try_read(spark, os.path.join(root, "_log"), _LOG_SCHEMA)
+    if log is None:
+        return spark.createDataFrame([], schema)
+    heads = log.groupBy("version").agg(_F.min("attempt").alias("attempt")).collect()
+    paths = [os.path.join(root, "data", f"version={r['version']}", f"attempt={r['attempt']}") for r in heads]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

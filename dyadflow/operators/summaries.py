@@ -96,3 +96,22 @@ def label_backtest(frame: DataFrame, rules: Sequence[str], mask_from) -> DataFra
                 .agg(F.count(F.lit(1)).alias("labelled_days"),
                      F.sum("flag").cast("bigint").alias("flagged_days"))
                 .withColumn("share", F.col("flagged_days") / F.col("labelled_days")))
+
+
+def feed_repeats(raw: DataFrame) -> DataFrame:
+    """Per UTC publication day: feed rows, extra exact copies of a row, and
+    rows that re-publish an event id first published earlier.
+
+    Identical rows are first collapsed with a count (partial aggregation, so
+    a row repeated many times costs one partial row per task); the first
+    publication time per id is then a window over each id's distinct rows,
+    which are few."""
+    cols = raw.columns
+    distinct = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    first = F.min("added_at").over(Window.partitionBy("global_event_id"))
+    tagged = distinct.select("added_at", "_n", (F.col("added_at") > first).alias("_later"))
+    return (tagged.groupBy(utc_day("added_at").alias("publish_date"))
+                  .agg(F.sum("_n").cast("bigint").alias("rows"),
+                       F.sum(F.col("_n") - 1).cast("bigint").alias("exact_copies"),
+                       F.sum(F.when(F.col("_later"), F.col("_n")).otherwise(F.lit(0))).cast("bigint")
+                        .alias("republished")))

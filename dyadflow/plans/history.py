@@ -67,3 +67,8 @@ def label_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, mask_from = labels.with_thresholds(labels.with_baseline_and_outcomes(dense))
     frame = labels.with_sigma(frame.withColumnRenamed("label", "escalation"))
     return summaries.label_backtest(frame, ["breakout", "hostility", "escalation", "sigma"], mask_from)
+
+
+def feed_repeats_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact copies and re-published event ids per publication day."""
+    return summaries.feed_repeats(FJ.raw_events(spark, data_dir))

@@ -93,3 +93,13 @@ SELECT pair_id, rule, CAST(count(*) AS BIGINT) AS labelled_days, CAST(sum(flag)
        sum(flag) / count(*) AS share
 FROM u GROUP BY pair_id, rule
 """
+
+FEED_REPEATS_REPORT_SQL = """
+WITH d AS (SELECT *, count(*) AS n FROM news_events
+           GROUP BY ALL),
+t AS (SELECT added_at, n, added_at > min(added_at) OVER (PARTITION BY global_event_id) AS later FROM d)
+SELECT CAST(timezone('UTC', added_at) AS DATE) AS publish_date, CAST(sum(n) AS BIGINT) AS rows,
+       CAST(sum(n - 1) AS BIGINT) AS exact_copies,
+       CAST(sum(CASE WHEN later THEN n ELSE 0 END) AS BIGINT) AS republished
+FROM t GROUP BY 1
+"""

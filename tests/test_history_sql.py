@@ -19,6 +19,7 @@ CASES = [
     ("pair_activity_summary", S.PAIR_ACTIVITY_SUMMARY_SQL),
     ("late_event_profile", S.LATE_EVENT_PROFILE_SQL),
     ("label_backtest", S.LABEL_BACKTEST_SQL),
+    ("feed_repeats_report", S.FEED_REPEATS_REPORT_SQL),
 ]
 
 

@@ -102,12 +102,11 @@ def feed_repeats(raw: DataFrame) -> DataFrame:
     """Per UTC publication day: feed rows, extra exact copies of a row, and
     rows that re-publish an event id first published earlier.
 
-    Identical rows are first collapsed with a count (partial aggregation, so
-    a row repeated many times costs one partial row per task); the first
-    publication time per id is then a window over each id's distinct rows,
-    which are few."""
+    One shuffle by event id serves both steps: identical rows share an id,
+    so collapsing them with a count and taking each id's first publication
+    time over its (few) distinct rows both run inside that partitioning."""
     cols = raw.columns
-    distinct = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    distinct = raw.repartition("global_event_id").groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     first = F.min("added_at").over(Window.partitionBy("global_event_id"))
     tagged = distinct.select("added_at", "_n", (F.col("added_at") > first).alias("_later"))
     return (tagged.groupBy(utc_day("added_at").alias("publish_date"))

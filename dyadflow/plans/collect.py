@@ -48,6 +48,14 @@ def keep_watched_window(lines: DataFrame, cutoff: str,
     return lines.filter(cleaning.watched_rule(codes) & cleaning.since_rule(cutoff))
 
 
+def kept_expansion(expanded: DataFrame, cutoff: str,
+                   codes: Sequence[str] = settings.WATCHED_CODES) -> DataFrame:
+    """Status rows plus only the lines a collection keeps, so what is
+    materialized is the (small) watched share of the window, not every line."""
+    return expanded.filter(F.col("line_no").isNull()
+                           | (cleaning.watched_rule(codes) & cleaning.since_rule(cutoff)))
+
+
 def _status_of(selected: DataFrame, summaries: DataFrame) -> DataFrame:
     """Per distinct selected url: status (missing when no archive), member
     count, line count and how many master-list lines select it."""
@@ -88,10 +96,10 @@ def collect(spark: SparkSession, data_dir: str, table_root: str | None = None,
     under ``table_root`` unless no event survives."""
     cutoff = settings.cutoff_text(as_of, days_back)
     selected = _selected(spark, data_dir, as_of, days_back)
-    expanded = materialize(A.expand_archives(_archives_named(spark, data_dir, selected), layout))
+    expanded = materialize(kept_expansion(
+        A.expand_archives(_archives_named(spark, data_dir, selected), layout), cutoff))
     lines = A.archive_lines(expanded).withColumn("file_name", M.basename("path"))
-    events = (keep_watched_window(lines, cutoff)
-              .join(selected.select("file_name"), "file_name").select(*EVENT_COLUMNS))
+    events = lines.join(selected.select("file_name"), "file_name").select(*EVENT_COLUMNS)
     status = _status_of(selected, A.archive_summaries(expanded))
     if events.isEmpty():
         return Collected(events, status, None)
@@ -187,10 +195,10 @@ def collect_resumable(spark: SparkSession, data_dir: str, table_root: str | None
         if max_batches is not None and done >= max_batches:
             break
         batch_files = numbered.filter(F.col("batch_no") == b).select("file_name")
-        expanded = materialize(A.expand_archives(_archives_named(spark, data_dir, batch_files), layout))
+        expanded = materialize(kept_expansion(
+            A.expand_archives(_archives_named(spark, data_dir, batch_files), layout), cutoff))
         lines = A.archive_lines(expanded).withColumn("file_name", M.basename("path"))
-        rows = (keep_watched_window(lines, cutoff)
-                .join(selected.select("file_name"), "file_name").select(*EVENT_COLUMNS))
+        rows = lines.join(selected.select("file_name"), "file_name").select(*EVENT_COLUMNS)
         batch = new_version_id("b")
         write_new(rows, os.path.join(rows_dir, f"batch={batch}"))
         summaries = A.archive_summaries(expanded).withColumn("file_name", M.basename("path"))
@@ -222,7 +230,12 @@ def stage_counts(spark: SparkSession, data_dir: str, as_of: dt.date = settings.D
                  days_back: int = settings.DAYS_BACK) -> DataFrame:
     """Row counts at each stage, from listed files to labelled rows."""
     selected = _selected(spark, data_dir, as_of, days_back)
-    events, status = collect_frames(spark, data_dir, as_of, days_back)
+    cutoff = settings.cutoff_text(as_of, days_back)
+    expanded = materialize(kept_expansion(
+        A.expand_archives(_archives_named(spark, data_dir, selected)), cutoff))
+    events = A.archive_lines(expanded).withColumn("file_name", M.basename("path")) \
+              .join(selected.select("file_name"), "file_name")
+    status = _status_of(selected, A.archive_summaries(expanded))
     raw = FJ.raw_events(spark, data_dir)
     clean = FJ.clean_events_of(raw, as_of=as_of, days_back=days_back)
     labelled = FJ.labelled_frame_of(raw, as_of=as_of, days_back=days_back)

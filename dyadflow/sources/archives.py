@@ -66,15 +66,23 @@ def project_fields(lines: Sequence[str], positions: Sequence[int]) -> dict[str,
     return out
 
 
+def count_lines(data: bytes) -> int:
+    """Number of lines without decoding; a final newline adds no line."""
+    if not data:
+        return 0
+    return data.count(b"\n") + (0 if data.endswith(b"\n") else 1)
+
+
 def _expand(batches: Iterator[pd.DataFrame], positions: Sequence[int], with_lines: bool):
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
             status, members, data = read_first_member(content)
-            lines = split_lines(data) if status in ("ok", "empty") else []
-            if status == "ok" and not lines:
+            lines = split_lines(data) if with_lines and status == "ok" else []
+            n_lines = len(lines) if with_lines else count_lines(data)
+            if status == "ok" and n_lines == 0:
                 status = "empty"
             summary = {"path": [path], "status": [status], "members": [members],
-                       "lines": [len(lines)], "line_no": [None]}
+                       "lines": [n_lines], "line_no": [None]}
             summary.update({f: [None] for f in FIELDS})
             yield pd.DataFrame(summary).astype({"members": "Int32", "line_no": "Int32"})
             if with_lines and lines:

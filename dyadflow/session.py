@@ -45,11 +45,18 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, name, uuid.uuid4().hex)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint, so
-    several branches of a job read it instead of recomputing it."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder and read
+    it back, cutting the lineage.
+
+    Several branches of a job then read the small stored table instead of
+    recomputing it (Catalyst does not share subplans), a lost executor costs
+    no recomputation, and the optimizer sees the table's real size.  This
+    computes ``df`` once, where an eager ``checkpoint()`` computes it a
+    second time to write the checkpoint files."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[str] = set()

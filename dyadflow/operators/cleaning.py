@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dyadflow import settings
 from dyadflow.functions import lenient_double, pair_key, strict_day
+from dyadflow.session import broadcast_if_small
 
 CLEAN_COLUMNS = ("global_event_id", "event_date", "actor1", "actor2", "quad_class",
                  "goldstein", "mentions", "tone")
@@ -51,12 +52,12 @@ def filter_actors(df: DataFrame, codes: Iterable[str] | DataFrame = settings.WAT
 
     ``codes`` is either a literal list (pushed into the scan as IN filters) or
     a one-column DataFrame of codes, which is semi-joined on both actors; the
-    code list is a small dimension table, so the planner broadcasts it.
+    code list is a small dimension table, broadcast after its size is checked.
     """
     if isinstance(codes, DataFrame):
-        listed = codes.select(F.col(codes.columns[0]).alias("_code")).distinct()
-        df = df.join(F.broadcast(listed), F.col(a1) == F.col("_code"), "left_semi")
-        return df.join(F.broadcast(listed), F.col(a2) == F.col("_code"), "left_semi")
+        listed = broadcast_if_small(codes.select(F.col(codes.columns[0]).alias("_code")).distinct())
+        df = df.join(listed, F.col(a1) == F.col("_code"), "left_semi")
+        return df.join(listed, F.col(a2) == F.col("_code"), "left_semi")
     return df.filter(F.col(a1).isNotNull() & F.col(a2).isNotNull() & watched_rule(codes, a1, a2))
 
 
@@ -131,6 +132,7 @@ def cleaning_report(raw: DataFrame, cutoff: str,
          (3, "before_cutoff"), (4, "bad_date"), (5, "self_pair")],
         "step int, rule string")
     total = tally.select(F.sum("count")).scalar()
+    # The tally has one row per rule (at most six), so broadcasting it is safe.
     counted = rules.join(F.broadcast(tally), rules.step == tally.first_failed, "left")
     removed = F.when(F.col("step") == 0, F.lit(0)).otherwise(F.coalesce(F.col("count"), F.lit(0)))
     upto = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, 0)

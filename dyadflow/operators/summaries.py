@@ -102,13 +102,17 @@ def feed_repeats(raw: DataFrame) -> DataFrame:
     """Per UTC publication day: feed rows, extra exact copies of a row, and
     rows that re-publish an event id first published earlier.
 
-    One shuffle by event id serves both steps: identical rows share an id,
-    so collapsing them with a count and taking each id's first publication
-    time over its (few) distinct rows both run inside that partitioning."""
+    Both steps are aggregations with a map-side partial step, so a row or
+    an id repeated very often costs one partial row per task: identical
+    rows collapse to one row with a count, and each id's first publication
+    time is a plain ``min``.  Joining the two on the id is a shuffled join
+    the adaptive planner can split if one id is hot (or a broadcast when the
+    id table is measured small)."""
     cols = raw.columns
-    distinct = raw.repartition("global_event_id").groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    first = F.min("added_at").over(Window.partitionBy("global_event_id"))
-    tagged = distinct.select("added_at", "_n", (F.col("added_at") > first).alias("_later"))
+    distinct = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    first = raw.groupBy("global_event_id").agg(F.min("added_at").alias("_first"))
+    tagged = distinct.join(first, "global_event_id", "left").select(
+        "added_at", "_n", (F.col("added_at") > F.col("_first")).alias("_later"))
     return (tagged.groupBy(utc_day("added_at").alias("publish_date"))
                   .agg(F.sum("_n").cast("bigint").alias("rows"),
                        F.sum(F.col("_n") - 1).cast("bigint").alias("exact_copies"),

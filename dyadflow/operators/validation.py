@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dyadflow import settings
+from dyadflow.session import broadcast_if_small
 
 
 def chronological_index(rows: DataFrame, order: str = "event_date", tie: str = "pair_id") -> DataFrame:
@@ -25,7 +26,7 @@ def chronological_index(rows: DataFrame, order: str = "event_date", tie: str = "
     running = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     offsets = per_day.select(order, (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
     within = Window.partitionBy(order).orderBy(tie)
-    return (rows.join(F.broadcast(offsets), order)
+    return (rows.join(broadcast_if_small(offsets), order)
                 .withColumn("row_index", (F.col("_offset") + F.row_number().over(within) - 1).cast("bigint"))
                 .drop("_offset"))
 
@@ -78,7 +79,7 @@ def date_folds(rows: DataFrame, k: int = settings.N_FOLDS, gap: int = settings.H
     m = days.select(F.count(F.lit(1))).scalar()
     s = F.floor(m / F.lit(k + 1)).cast("bigint")
     b = m - F.lit(k) * s
-    tagged = (rows.join(F.broadcast(numbered), day)
+    tagged = (rows.join(broadcast_if_small(numbered), day)
                   .withColumn("fold", F.when((s > 0) & (F.col("date_no") >= b),
                                              (F.floor((F.col("date_no") - b) / s) + 1).cast("int"))))
     folds = _fold_frame(rows.sparkSession, k).select(
@@ -101,7 +102,7 @@ def walk_forward_folds_by_date(rows: DataFrame, k: int = settings.N_FOLDS,
                   .agg(F.count(F.lit(1)).alias("test_rows"),
                        F.min("event_date").alias("test_first_date"),
                        F.max("event_date").alias("test_last_date")))
-    train = folds.join(F.broadcast(cum), cum.date_no == folds.train_end - 1, "left") \
+    train = folds.join(broadcast_if_small(cum), cum.date_no == folds.train_end - 1, "left") \
                  .select("fold", F.coalesce("_cum", F.lit(0)).cast("bigint").alias("train_rows"),
                          F.col("event_date").alias("train_last_date"))
     return (train.join(test, "fold", "left")

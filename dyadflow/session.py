@@ -84,3 +84,21 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.join("dyadflow", os.path.relpath(full, root)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+# Largest side a job broadcasts on its own initiative (rows).  Dimension
+# tables here (country codes, days of the calendar, rule lists) are far
+# below it; anything larger is left to the adaptive planner, which
+# broadcasts only what it measured small at run time.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast of ``df`` only after checking it has at most
+    ``max_rows`` rows; otherwise return it unchanged for a shuffled join.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap even
+    when the answer is no."""
+    from pyspark.sql import functions as F
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

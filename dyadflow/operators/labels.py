@@ -166,7 +166,3 @@ def class_distribution(labelled: DataFrame, label: str = "label") -> DataFrame:
     return (known.groupBy(label).agg(F.count(F.lit(1)).alias("row_count"))
                  .select(F.col(label).cast("int").alias("label"), "row_count",
                          (F.lit(100.0) * F.col("row_count") / total).alias("pct")))
-
-
-def clean_floats(df: DataFrame, cols) -> DataFrame:
-    return df.withColumns({c: near_zero(c) for c in cols})

@@ -305,7 +305,3 @@ def explain(df: DataFrame, model: TreeModel, keys: Sequence[str] = ("event_date"
             yield pd.DataFrame(out)
 
     return slim.mapInPandas(run, EXPLAIN_SCHEMA)
-
-
-def feature_order(model: TreeModel) -> Mapping[str, int]:
-    return {n: i for i, n in enumerate(model.features)}

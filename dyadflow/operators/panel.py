@@ -80,15 +80,15 @@ def dense_panel_global(rollup: DataFrame) -> DataFrame:
     """Every observed pair times every day from the global first to last day;
     empty days carry zeros (means 0.0, not null).
 
-    The day range is two scalar subqueries, so no join attaches it; each pair
+    The day range is one scalar subquery, so no join attaches it; each pair
     expands its own calendar with ``sequence`` and a left join brings in the
     observed days.  Only observed pairs enter, so the panel grows with pairs
     times days, never with events.
     """
-    first = rollup.select(F.min("event_date")).scalar()
-    last = rollup.select(F.max("event_date")).scalar()
+    span = rollup.select(F.struct(F.min("event_date").alias("first"),
+                                  F.max("event_date").alias("last"))).scalar()
     skeleton = (rollup.select("pair_id").distinct()
-                      .select("pair_id", F.explode(F.sequence(first, last)).alias("event_date")))
+                      .select("pair_id", F.explode(F.sequence(span["first"], span["last"])).alias("event_date")))
     return _fill(skeleton, rollup)
 
 

@@ -10,6 +10,7 @@ missing or unreadable file contributes nothing and is reported.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -26,6 +27,8 @@ from dyadflow.sources import manifest as M
 from dyadflow.sources.store import new_version_id, try_read, write_new
 from dyadflow.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 EVENT_COLUMNS = settings.LAYOUT_FIELDS
 EVENT_SCHEMA = ", ".join(f"{c} string" for c in EVENT_COLUMNS)
 
@@ -101,6 +104,8 @@ def collect(spark: SparkSession, data_dir: str, table_root: str | None = None,
     lines = A.archive_lines(expanded).withColumn("file_name", M.basename("path"))
     events = lines.join(selected.select("file_name"), "file_name").select(*EVENT_COLUMNS)
     status = _status_of(selected, A.archive_summaries(expanded))
+    for r in status.filter(F.col("status") != "ok").collect():
+        log.warning("skipped %s: %s", r["url"], r["status"])
     if events.isEmpty():
         return Collected(events, status, None)
     root = table_root or fresh_path(spark, "event_table")

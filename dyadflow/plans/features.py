@@ -8,6 +8,7 @@ data-set-wide thresholds -> rule flags and the masked label.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,11 @@ from pyspark.sql import functions as F
 from dyadflow import settings
 from dyadflow.functions import pair_key, utc_day
 from dyadflow.operators import cleaning, labels, panel, windows
-from dyadflow.session import materialize
+from dyadflow.session import fresh_path, materialize
 from dyadflow.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 FEATURE_COLUMNS = (
     "event_date", "pair_id", "total_events", "conflict_events", "avg_goldstein", "avg_tone",
     "total_mentions", "events_3d_sum", "events_7d_sum", "events_14d_sum", "tone_7d_mean",
@@ -188,9 +191,35 @@ def sigma_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.sigma_frame(dense_panel_global(spark, data_dir))
 
 
-def build_feature_table(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
-    """The daily per-pair feature and escalation-label table."""
-    return feature_table_of(raw_events(spark, data_dir), **kw)
+def write_feature_table(features: DataFrame, path: str) -> str:
+    """Store the feature table in day order: range-partitioned by day and
+    sorted within partitions, so readers of a day range touch few files."""
+    n = max(1, features.sparkSession.sparkContext.defaultParallelism)
+    (features.repartitionByRange(n, "event_date").sortWithinPartitions("event_date", "pair_id")
+             .write.parquet(path))
+    return path
+
+
+def build_feature_table(spark: SparkSession, data_dir: str, table_path: str | None = None, **kw) -> DataFrame:
+    """The daily per-pair feature and escalation-label table.
+
+    Stores the table in day order (under the shared folder unless
+    ``table_path`` is given), logs alpha, v_critical and the base rate, and
+    returns the stored table."""
+    windowed = materialize(windows.feature_columns(global_panel_of(raw_events(spark, data_dir), **kw)))
+    t = labels.thresholds(windowed).first()
+    log.info("alpha %.6f, critical weekly volume %.6f, last day %s", t["alpha"] or 0.0,
+             t["v_critical"] or 0.0, t["last_date"])
+    # The three scalars are already on the driver for the report, so they
+    # enter the labelling pass as literals instead of a second global pass.
+    frozen = spark.createDataFrame([(t["alpha"], t["v_critical"], t["last_date"], t["mask_from"])],
+                                   "alpha double, v_critical double, last_date date, mask_from date")
+    table = labels.escalation_frame(windowed, frozen).select(*FEATURE_COLUMNS)
+    path = write_feature_table(table, table_path or fresh_path(spark, "feature_table"))
+    stored = spark.read.schema(table.schema).parquet(path)
+    rate = labels.base_rate(stored).first()
+    log.info("labelled rows %s, escalation base rate %s%%", rate["labelled_rows"], rate["base_rate_pct"])
+    return stored
 
 
 def base_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,28 +3,36 @@ the risk report from the scores."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dyadflow import settings
 from dyadflow.operators import report, summaries, trees, validation
 from dyadflow.plans import features as FJ
-from dyadflow.session import materialize
+from dyadflow.session import fresh_path, materialize
 from dyadflow.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 SNAPSHOT_COLUMNS = ("pair_id", "event_date", "baseline_weekly", "tone_7d_mean", "total_events",
                     "pair_freq", "pair_rate", "probability")
 
 
 def stored_model(spark: SparkSession, data_dir: str) -> trees.TreeModel:
-    return trees.load_tree_model(read_table(spark, data_dir, "tree_nodes"),
-                                 read_table(spark, data_dir, "model_features"))
+    """The stored model; raises when its trees or its feature order are missing."""
+    model = trees.load_tree_model(read_table(spark, data_dir, "tree_nodes"),
+                                  read_table(spark, data_dir, "model_features"))
+    if not model.trees or not model.features:
+        raise FileNotFoundError("the stored model has no trees or no feature order")
+    return model
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table, computed once and checkpointed: scoring reads it
-    for the rows and again for the pair statistics."""
-    return materialize(FJ.build_feature_table(spark, data_dir))
+    """The stored feature table: scoring reads it for the rows and again for
+    the pair statistics, without recomputing it."""
+    return FJ.build_feature_table(spark, data_dir)
 
 
 def scored_features(features: DataFrame, model: trees.TreeModel) -> DataFrame:
@@ -103,7 +111,23 @@ def explain_watchlist_pairs(spark: SparkSession, data_dir: str, k: int = setting
     return report.waterfall(trees.explain(chosen, model))
 
 
-def risk_watchlist(spark: SparkSession, data_dir: str, k: int = settings.TOP_K) -> DataFrame:
-    """The formatted watchlist of the last day's ``k`` riskiest pairs."""
-    snap = latest_snapshot_scores(spark, data_dir)
+def risk_watchlist(spark: SparkSession, data_dir: str, k: int = settings.TOP_K,
+                   explain_k: int = settings.EXPLAIN_K, explain_path: str | None = None) -> DataFrame:
+    """The scoring job: score the last day with the stored model, log the
+    headline figures, store the explanations of the ``explain_k`` riskiest
+    pairs and return the formatted watchlist of the ``k`` riskiest.
+
+    Stops with an error when the model or the last day's rows are missing."""
+    model = stored_model(spark, data_dir)
+    snap_full = materialize(report.latest_snapshot(scored_features(feature_table(spark, data_dir), model)))
+    if snap_full.isEmpty():
+        raise RuntimeError("no feature rows on the last day to score")
+    kpis = report.risk_kpis(snap_full).first()
+    log.info("pairs monitored %s, critical alerts %s, riskiest pair %s (%.4f)", kpis["pairs_monitored"],
+             kpis["critical_alerts"], kpis["top_pair"], kpis["top_probability"])
+    chosen = snap_full.join(report.top_risk(snap_full, explain_k).select("pair_id"), "pair_id", "left_semi")
+    target = explain_path or fresh_path(spark, "watchlist_explanations")
+    report.waterfall(trees.explain(chosen, model)).write.parquet(target)
+    log.info("explanations of the top %d pairs stored at %s", explain_k, target)
+    snap = snap_full.select(*SNAPSHOT_COLUMNS)
     return report.watchlist(report.top_risk(snap, k), snap)

@@ -38,7 +38,7 @@ def indexed_training_rows(features: DataFrame) -> DataFrame:
 
 def fit_risk_model(spark: SparkSession, data_dir: str, **fit_kw) -> DataFrame:
     """Fit on all labelled pair-days; return each training row's probability."""
-    rows = indexed_training_rows(materialize(FJ.build_feature_table(spark, data_dir)))
+    rows = indexed_training_rows(FJ.build_feature_table(spark, data_dir))
     model = M.fit(rows, **fit_kw)
     return M.predict(model, rows).select("event_date", "pair_id", F.col("label").cast("int"), "probability")
 
@@ -85,33 +85,24 @@ def cross_validate(rows: DataFrame, k: int = settings.N_FOLDS, stats_scope: str
 
 def cross_validate_model(spark: SparkSession, data_dir: str, k: int = settings.N_FOLDS, **fit_kw) -> DataFrame:
     """Walk-forward validation with pair statistics from all labelled rows."""
-    rows = indexed_training_rows(materialize(FJ.build_feature_table(spark, data_dir)))
+    rows = indexed_training_rows(FJ.build_feature_table(spark, data_dir))
     return cross_validate(rows, k, "all", **fit_kw)
 
 
 def cross_validate_no_leak(spark: SparkSession, data_dir: str, k: int = settings.N_FOLDS, **fit_kw) -> DataFrame:
     """Walk-forward validation with pair statistics from each fold's training rows."""
-    rows = indexed_training_rows(materialize(FJ.build_feature_table(spark, data_dir)))
+    rows = indexed_training_rows(FJ.build_feature_table(spark, data_dir))
     return cross_validate(rows, k, "train_fold", **fit_kw)
 
 
-def write_feature_table(features: DataFrame, path: str) -> str:
-    """Store the feature table in day order: range-partitioned by day and
-    sorted within partitions, so readers of a day range touch few files."""
-    n = max(1, features.sparkSession.sparkContext.defaultParallelism)
-    (features.repartitionByRange(n, "event_date").sortWithinPartitions("event_date", "pair_id")
-             .write.parquet(path))
-    return path
-
-
 def train_risk_model(spark: SparkSession, data_dir: str, work_root: str | None = None,
                      k: int = settings.N_FOLDS, **fit_kw) -> DataFrame:
     """The training job: store the feature table, read it back, validate
     walk-forward, refit on every labelled row and save the bundle (model,
     feature order, pair statistics).  Returns the fold report."""
     root = work_root or fresh_path(spark, "training")
-    table = write_feature_table(FJ.build_feature_table(spark, data_dir), os.path.join(root, "features"))
-    features = spark.read.parquet(table)
+    FJ.build_feature_table(spark, data_dir, table_path=os.path.join(root, "features"))
+    features = spark.read.parquet(os.path.join(root, "features"))
     rows = indexed_training_rows(features)
     balance = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     log.info("class balance of labelled rows: %s", balance)

@@ -118,3 +118,17 @@ def feed_repeats(raw: DataFrame) -> DataFrame:
                        F.sum(F.col("_n") - 1).cast("bigint").alias("exact_copies"),
                        F.sum(F.when(F.col("_later"), F.col("_n")).otherwise(F.lit(0))).cast("bigint")
                         .alias("republished")))
+
+
+def label_rule_agreement(frame: DataFrame, mask_from, a: str = "breakout", b: str = "hostility") -> DataFrame:
+    """Per pair, over days before ``mask_from``: days both rules flag, only
+    the first, only the second, and neither; shows which rule drives each
+    pair's label."""
+    x, y = F.col(a) == 1, F.col(b) == 1
+    return (frame.filter(F.col("event_date") < mask_from)
+                 .groupBy("pair_id")
+                 .agg(F.count(F.lit(1)).alias("labelled_days"),
+                      F.count_if(x & y).alias("both"),
+                      F.count_if(x & ~y).alias(f"{a}_only"),
+                      F.count_if(~x & y).alias(f"{b}_only"),
+                      F.count_if(~x & ~y).alias("neither")))

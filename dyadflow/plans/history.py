@@ -72,3 +72,10 @@ def label_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_repeats_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact copies and re-published event ids per publication day."""
     return summaries.feed_repeats(FJ.raw_events(spark, data_dir))
+
+
+def label_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair, how often the breakout and hostility rules agree on labelled days."""
+    windowed = labels.with_baseline_and_outcomes(FJ.dense_panel_global(spark, data_dir))
+    _, _, mask_from = labels.with_thresholds(windowed)
+    return summaries.label_rule_agreement(labels.escalation_frame(windowed), mask_from)

@@ -103,3 +103,12 @@ SELECT CAST(timezone('UTC', added_at) AS DATE) AS publish_date, CAST(sum(n) AS B
        CAST(sum(CASE WHEN later THEN n ELSE 0 END) AS BIGINT) AS republished
 FROM t GROUP BY 1
 """
+
+LABEL_RULE_AGREEMENT_SQL = f"""
+SELECT pair_id, CAST(count(*) AS BIGINT) AS labelled_days,
+       CAST(count(*) FILTER (WHERE breakout = 1 AND hostility = 1) AS BIGINT) AS both,
+       CAST(count(*) FILTER (WHERE breakout = 1 AND hostility <> 1) AS BIGINT) AS breakout_only,
+       CAST(count(*) FILTER (WHERE breakout <> 1 AND hostility = 1) AS BIGINT) AS hostility_only,
+       CAST(count(*) FILTER (WHERE breakout <> 1 AND hostility <> 1) AS BIGINT) AS neither
+FROM ({LABELLED_SQL}) WHERE event_date < mask_from GROUP BY pair_id
+"""

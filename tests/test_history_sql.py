@@ -20,6 +20,7 @@ CASES = [
     ("late_event_profile", S.LATE_EVENT_PROFILE_SQL),
     ("label_backtest", S.LABEL_BACKTEST_SQL),
     ("feed_repeats_report", S.FEED_REPEATS_REPORT_SQL),
+    ("label_rule_agreement", S.LABEL_RULE_AGREEMENT_SQL),
 ]
 
 

@@ -14,7 +14,10 @@ and restarted job resumes from its last committed offsets:
   take one attempt per version.
 
 ``run_available`` drives a query with the available-now trigger: it
-processes everything that has arrived, in micro-batches, and stops.
+processes everything that has arrived, in micro-batches, and stops.  Pass
+``every`` to the builders to run them continuously on a processing-time
+trigger instead (for example every 15 minutes, the feed's publishing
+interval).
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dyadflow import settings
 from dyadflow.operators import cleaning, panel
@@ -53,21 +56,28 @@ def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: i
     return reader.parquet(path)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything available now, in micro-batches, then stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_available(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
+    """Process everything available now, in micro-batches, then stop; or,
+    with ``every`` (such as ``"15 minutes"``), start a continuously running
+    query on that processing-time trigger and return its handle."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every is not None:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+    return None
 
 
 # ------------------------------------------------------------ clean events
 
 def ingest_events(source: DataFrame, sink: str, checkpoint: str, cutoff: str,
-                  codes: Sequence[str] = settings.WATCHED_CODES) -> None:
+                  codes: Sequence[str] = settings.WATCHED_CODES, every: str | None = None):
     """Clean streaming feed rows and append them to the event table at ``sink``."""
     clean = cleaning.clean_events(source, cutoff, codes)
-    run_available(clean.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    return run_available(clean.writeStream.format("parquet").option("path", sink).outputMode("append"),
+                         checkpoint, every)
 
 
 def stream_ingest_events(spark: SparkSession, data_dir: str, work_root: str | None = None,
@@ -97,14 +107,16 @@ def _merge_updates(table_root: str):
     return merge
 
 
-def maintain_rollup(source: DataFrame, table_root: str, checkpoint: str, cutoff: str) -> None:
+def maintain_rollup(source: DataFrame, table_root: str, checkpoint: str, cutoff: str,
+                    every: str | None = None):
     """Keep per-(day, pair) sums current as rows arrive.
 
     The aggregation runs in update mode: each micro-batch emits the full new
     sums of the keys it touched, which replace those keys in the stored
     table.  No watermark is set, so rows of any lateness are counted."""
     sums = panel.daily_sums(cleaning.clean_events(source, cutoff))
-    run_available(sums.writeStream.outputMode("update").foreachBatch(_merge_updates(table_root)), checkpoint)
+    return run_available(sums.writeStream.outputMode("update").foreachBatch(_merge_updates(table_root)),
+                         checkpoint, every)
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str, work_root: str | None = None,
@@ -141,12 +153,13 @@ def _commit_archive_batch(root: str, cutoff: str, codes: Sequence[str]):
 
 def ingest_archives(source: DataFrame, root: str, checkpoint: str, cutoff: str,
                     layout: Sequence[int] = settings.JOB_LAYOUT,
-                    codes: Sequence[str] = settings.WATCHED_CODES) -> None:
+                    codes: Sequence[str] = settings.WATCHED_CODES, every: str | None = None):
     """Expand arriving archives once per micro-batch and commit their kept
     lines and file statuses under the batch id."""
     ship_package(source.sparkSession)
     expanded = A.expand_archives(source, layout)
-    run_available(expanded.writeStream.foreachBatch(_commit_archive_batch(root, cutoff, codes)), checkpoint)
+    return run_available(expanded.writeStream.foreachBatch(_commit_archive_batch(root, cutoff, codes)),
+                         checkpoint, every)
 
 
 def stream_collect_archives(spark: SparkSession, data_dir: str, work_root: str | None = None,

@@ -93,3 +93,18 @@ def test_archive_stream_processes_each_file_once(spark, scratch):
     status = feed.archive_statuses(spark, root)
     assert status.count() == 8
     assert set(r.status for r in status.collect()) == {"ok", "empty", "unreadable"}
+
+
+def test_continuous_trigger_returns_a_running_query(spark, scratch):
+    d = data_dir("sf0.001")
+    source = feed.stream_table(spark, os.path.join(d, "news_events.parquet"), SCHEMAS["news_events"])
+    sink, ckpt = os.path.join(scratch, "events"), os.path.join(scratch, "ckpt")
+    query = feed.ingest_events(source, sink, ckpt, CUTOFF, every="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    got = spark.read.schema(feed.CLEAN_SCHEMA).parquet(sink)
+    raw = spark.read.schema(SCHEMAS["news_events"]).parquet(os.path.join(d, "news_events.parquet"))
+    assert got.count() == cleaning.clean_events(raw, CUTOFF).count()

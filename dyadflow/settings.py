@@ -1,8 +1,8 @@
 """Default parameters of the early-warning jobs.
 
-These are the constants the original early-warning scripts were tuned with.
-Every operator takes them as keyword arguments, so a caller can override any
-of them without touching the library.
+These are the tuned defaults of the early-warning jobs.  Every operator takes
+them as keyword arguments, so a caller can override any of them without
+touching the library.
 """
 
 from __future__ import annotations

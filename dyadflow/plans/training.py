@@ -47,6 +47,21 @@ def _classes(df: DataFrame) -> int:
     return df.agg(F.countDistinct("label")).first()[0]
 
 
+def fold_sets(tagged: DataFrame, fold: int, train_rows: int, stats_scope: str = "all") -> tuple[DataFrame, DataFrame]:
+    """Training rows (every row numbered below ``train_rows``) and test rows
+    of one fold.  With ``stats_scope="train_fold"`` both get pair statistics
+    computed from the training rows only (absent pairs get 0 and 0.0)."""
+    train = tagged.filter(F.col("row_index") < F.lit(train_rows))
+    test = tagged.filter(F.col("fold") == fold)
+    if stats_scope == "train_fold":
+        stats = summaries.pair_stats(train)
+        train = summaries.attach_pair_stats(train.drop("pair_freq", "pair_rate"), stats)
+        test = summaries.attach_pair_stats(test.drop("pair_freq", "pair_rate"), stats)
+    elif stats_scope != "all":
+        raise ValueError(f"unknown stats_scope {stats_scope!r}")
+    return train, test
+
+
 def cross_validate(rows: DataFrame, k: int = settings.N_FOLDS, stats_scope: str = "all",
                    **fit_kw) -> DataFrame:
     """Walk-forward validation over chronologically indexed labelled rows.
@@ -64,12 +79,7 @@ def cross_validate(rows: DataFrame, k: int = settings.N_FOLDS, stats_scope: str
     reports = []
     for fold in range(1, k + 1):
         train_n, test_n = bounds[fold]
-        train = tagged.filter(F.col("row_index") < F.lit(train_n))
-        test = tagged.filter(F.col("fold") == fold)
-        if stats_scope == "train_fold":
-            stats = summaries.pair_stats(train)
-            train = summaries.attach_pair_stats(train.drop("pair_freq", "pair_rate"), stats)
-            test = summaries.attach_pair_stats(test.drop("pair_freq", "pair_rate"), stats)
+        train, test = fold_sets(tagged, fold, train_n, stats_scope)
         positives = test.agg(F.coalesce(F.sum("label"), F.lit(0))).first()[0]
         auc = None
         if train_n > 0 and test_n > 0 and _classes(train) == 2 and _classes(test) == 2:

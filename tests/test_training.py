@@ -76,3 +76,23 @@ def test_cross_validation_reports_every_fold(spark):
     assert all(r.auc is None or 0.0 <= r.auc <= 1.0 for r in report)
     one_class = df.withColumn("label", F.lit(0))
     assert all(r.auc is None for r in training.cross_validate(one_class, 5, **FAST).collect())
+
+
+def test_leak_free_statistics_come_from_training_rows(spark):
+    # Pair A is labelled 1 early and 0 late; pair C appears only in test rows.
+    rows = [(i, "A", 1 if i < 6 else 0) for i in range(12)] + [(12 + i, "C", 1) for i in range(6)]
+    df = spark.createDataFrame(rows, "row_index long, pair_id string, label int") \
+              .withColumn("event_date", F.lit("2024-01-01").cast("date")) \
+              .withColumn("pair_freq", F.lit(99).cast("bigint")).withColumn("pair_rate", F.lit(0.5))
+    tagged, folds = validation.row_folds(df, 5)
+    bounds = {r.fold: r.train_rows for r in folds.collect()}
+    for fold in range(1, 6):
+        train, test = training.fold_sets(tagged, fold, bounds[fold], "train_fold")
+        train_rows = [r for r in rows if r[0] < bounds[fold]]
+        for pair in ("A", "C"):
+            labels = [r[2] for r in train_rows if r[1] == pair]
+            want = (len(labels), sum(labels) / len(labels)) if labels else (0, 0.0)
+            got = {(r.pair_freq, r.pair_rate) for r in test.filter(F.col("pair_id") == pair).collect()}
+            assert got <= {want}
+    with pytest.raises(ValueError):
+        training.fold_sets(tagged, 1, bounds[1], "everything")

@@ -116,3 +116,23 @@ def test_stage_counts_agree_with_jobs(spark):
     assert counts["panel_rows"] == features.dense_panel_global(spark, d).count()
     assert counts["labelled_rows"] == history.labelled_rows(spark, d).count()
     assert counts["events_collected"] == collect.collect_frames(spark, d)[0].count()
+
+
+scored_rows = st.lists(st.tuples(st.integers(1, 3), st.sampled_from([0.1, 0.2, 0.5, 0.5000000000001, 0.9]),
+                                 st.integers(0, 1)), min_size=1, max_size=30)
+
+
+@hsettings(**SETTINGS)
+@given(scored_rows)
+def test_auc_matches_pair_count(spark, rows):
+    from dyadflow.operators import validation
+    df = spark.createDataFrame(rows, "fold int, probability double, label int")
+    got = {r.fold: r.auc for r in validation.roc_auc(df).collect()}
+    for fold in {r[0] for r in rows}:
+        pos = [round(p, 12) for f, p, y in rows if f == fold and y == 1]
+        neg = [round(p, 12) for f, p, y in rows if f == fold and y == 0]
+        if not pos or not neg:
+            assert got[fold] is None
+            continue
+        wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
+        assert abs(got[fold] - wins / (len(pos) * len(neg))) < 1e-12

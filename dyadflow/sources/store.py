@@ -89,3 +89,37 @@ def read_committed(spark: SparkSession, root: str, schema: str) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+# ------------------------------------------------------ exchange formats
+
+EVENT_TABLE_SCHEMA = ("sql_date string, actor1_code string, actor2_code string, quad_class string, "
+                      "goldstein string, num_mentions string, avg_tone string")
+FEATURE_TABLE_SCHEMA = ("event_date date, pair_id string, total_events bigint, conflict_events bigint, "
+                        "avg_goldstein double, avg_tone double, total_mentions double, events_3d_sum bigint, "
+                        "events_7d_sum bigint, events_14d_sum bigint, tone_7d_mean double, "
+                        "goldstein_7d_mean double, goldstein_momentum double, tone_7d_std double, "
+                        "baseline_weekly double, label int")
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write a table to a new folder as Parquet (default) or headered CSV."""
+    writer = df.write.mode("errorifexists")
+    if fmt == "csv":
+        writer.option("header", True).csv(path)
+    elif fmt == "parquet":
+        writer.parquet(path)
+    else:
+        raise ValueError(f"unknown format {fmt!r}")
+    return path
+
+
+def read_table_at(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """Read a table written by :func:`write_table` with its declared schema;
+    dates in CSV are ``yyyy-MM-dd`` and every column type is fixed, never
+    inferred."""
+    if fmt == "csv":
+        return spark.read.schema(schema).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    if fmt == "parquet":
+        return spark.read.schema(schema).parquet(path)
+    raise ValueError(f"unknown format {fmt!r}")

@@ -24,7 +24,7 @@ from dyadflow.plans import features as FJ
 from dyadflow.session import fresh_path, materialize
 from dyadflow.sources import archives as A
 from dyadflow.sources import manifest as M
-from dyadflow.sources.store import new_version_id, try_read, write_new
+from dyadflow.sources.store import new_version_id, read_table_at, try_read, write_new, write_table
 from dyadflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -93,10 +93,11 @@ def collect_frames(spark: SparkSession, data_dir: str, as_of: dt.date = settings
 
 def collect(spark: SparkSession, data_dir: str, table_root: str | None = None,
             as_of: dt.date = settings.DEFAULT_AS_OF, days_back: int = settings.DAYS_BACK,
-            layout: Sequence[int] = settings.JOB_LAYOUT) -> Collected:
-    """Run one collection: expand the selected archives once (checkpointed),
+            layout: Sequence[int] = settings.JOB_LAYOUT, fmt: str = "parquet") -> Collected:
+    """Run one collection: expand the selected archives once (stored),
     report every file's status, and write the event table as a new version
-    under ``table_root`` unless no event survives."""
+    under ``table_root`` (Parquet, or headered CSV with ``fmt="csv"``)
+    unless no event survives."""
     cutoff = settings.cutoff_text(as_of, days_back)
     selected = _selected(spark, data_dir, as_of, days_back)
     expanded = materialize(kept_expansion(
@@ -109,8 +110,8 @@ def collect(spark: SparkSession, data_dir: str, table_root: str | None = None,
     if events.isEmpty():
         return Collected(events, status, None)
     root = table_root or fresh_path(spark, "event_table")
-    path = write_new(events, os.path.join(root, new_version_id()))
-    return Collected(spark.read.schema(EVENT_SCHEMA).parquet(path), status, path)
+    path = write_table(events, os.path.join(root, new_version_id()), fmt)
+    return Collected(read_table_at(spark, path, EVENT_SCHEMA, fmt), status, path)
 
 
 # ---------------------------------------------------------------- jobs

@@ -40,3 +40,12 @@ def test_existing_folders_are_never_overwritten(spark, scratch):
     path = store.write_table(spark.createDataFrame([(1,)], "v int"), os.path.join(scratch, "t"))
     with pytest.raises(Exception):
         store.write_table(spark.createDataFrame([(2,)], "v int"), path)
+
+
+def test_collection_can_store_csv(spark, scratch):
+    d = data_dir("sf0.01")
+    as_csv = collect.collect(spark, d, os.path.join(scratch, "csv"), fmt="csv")
+    as_parquet = collect.collect(spark, d, os.path.join(scratch, "pq"))
+    assert as_csv.table_path and os.listdir(as_csv.table_path)
+    assert any(name.endswith(".csv") for name in os.listdir(as_csv.table_path))
+    assert_same_rows(as_csv.events.toPandas(), as_parquet.events.toPandas())

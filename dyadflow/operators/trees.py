@@ -69,15 +69,15 @@ def load_tree_model(tree_nodes: DataFrame, model_features: DataFrame,
     Rows equal in (tree, node) are copies, so one of each is kept.  A split
     that points at a missing node is treated as a leaf."""
     nodes = tree_nodes.dropDuplicates(["tree_id", "node_id"])
-    n = nodes.count()
-    if n > max_nodes:
-        raise ValueError(f"model has {n} nodes, more than the {max_nodes} a scoring expression can hold")
+    rows = nodes.limit(max_nodes + 1).collect()
+    if len(rows) > max_nodes:
+        raise ValueError(f"model has more than {max_nodes} nodes")
     feats = model_features.dropDuplicates(["feature_index"]).orderBy("feature_index").collect()
     names = [r["feature"] for r in feats]
     if [r["feature_index"] for r in feats] != list(range(len(names))):
         raise ValueError("model feature indexes must run 0..n-1")
     trees: dict[int, Tree] = {}
-    for r in nodes.collect():
+    for r in rows:
         t = trees.setdefault(r["tree_id"], Tree(weight=float(r["tree_weight"])))
         t.nodes[r["node_id"]] = Node(float(r["prediction"]), float(r["raw_count"]),
                                      r["left_child"], r["right_child"], r["feature_index"],

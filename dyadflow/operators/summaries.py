@@ -132,3 +132,17 @@ def label_rule_agreement(frame: DataFrame, mask_from, a: str = "breakout", b: st
                       F.count_if(x & ~y).alias(f"{a}_only"),
                       F.count_if(~x & y).alias(f"{b}_only"),
                       F.count_if(~x & ~y).alias("neither")))
+
+
+def weekly_rollup(sums: DataFrame) -> DataFrame:
+    """Per pair and week (starting Monday): events, conflict events, active
+    days, event-weighted mean impact score and tone, and mentions, from the
+    per-(day, pair) sums (already pre-aggregated, so cheap at any volume)."""
+    week = F.date_trunc("week", F.col("event_date")).cast("date")
+    return (sums.groupBy("pair_id", week.alias("week_start"))
+                .agg(F.sum("total_events").cast("bigint").alias("events"),
+                     F.sum("conflict_events").cast("bigint").alias("conflict_events"),
+                     F.count(F.lit(1)).alias("active_days"),
+                     (F.sum("sum_goldstein") / F.sum("total_events")).alias("mean_goldstein"),
+                     (F.sum("sum_tone") / F.sum("total_events")).alias("mean_tone"),
+                     F.sum("total_mentions").cast("double").alias("total_mentions")))

@@ -79,3 +79,9 @@ def label_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     windowed = labels.with_baseline_and_outcomes(FJ.dense_panel_global(spark, data_dir))
     _, _, mask_from = labels.with_thresholds(windowed)
     return summaries.label_rule_agreement(labels.escalation_frame(windowed), mask_from)
+
+
+def weekly_rollup(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    """Weekly activity per pair (weeks start on Monday)."""
+    raw = FJ.raw_events(spark, data_dir)
+    return summaries.weekly_rollup(panel.daily_sums(FJ.clean_events_of(raw, **kw)))

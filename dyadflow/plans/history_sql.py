@@ -112,3 +112,11 @@ SELECT pair_id, CAST(count(*) AS BIGINT) AS labelled_days,
        CAST(count(*) FILTER (WHERE breakout <> 1 AND hostility <> 1) AS BIGINT) AS neither
 FROM ({LABELLED_SQL}) WHERE event_date < mask_from GROUP BY pair_id
 """
+
+WEEKLY_ROLLUP_SQL = f"""
+SELECT pair_id, CAST(date_trunc('week', event_date) AS DATE) AS week_start,
+       CAST(count(*) AS BIGINT) AS events, CAST(sum(is_conflict) AS BIGINT) AS conflict_events,
+       CAST(count(DISTINCT event_date) AS BIGINT) AS active_days,
+       avg(goldstein) AS mean_goldstein, avg(tone) AS mean_tone, sum(mentions) AS total_mentions
+FROM ({PAIR_EVENTS_SQL}) GROUP BY 1, 2
+"""

@@ -21,6 +21,7 @@ CASES = [
     ("label_backtest", S.LABEL_BACKTEST_SQL),
     ("feed_repeats_report", S.FEED_REPEATS_REPORT_SQL),
     ("label_rule_agreement", S.LABEL_RULE_AGREEMENT_SQL),
+    ("weekly_rollup", S.WEEKLY_ROLLUP_SQL),
 ]
 
 

@@ -32,10 +32,13 @@ def _blocks(df: DataFrame) -> DataFrame:
 
 def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
     """(doc_id, item_id, similarity), the best window of each pair."""
-    items = materialize(_blocks(_shingles(items.select("item_id", "text")).where("size(s) > 0").withColumn("v", F.col("w"))).select("item_id", "s", "f", "blocks"), "items")
+    items = _blocks(_shingles(items.select("item_id", "text")).withColumn("v", F.col("w"))).select("item_id", "s", "f", "blocks")
+    items = materialize(items, "items").where("size(s) > 0")
     seeds = items.select(F.size("s").alias("n"), F.posexplode("s").alias("at", "h")).distinct()
     hashed = _shingles(docs.select("doc_id", "text")).select("doc_id", "w", "s")
-    starts = (hashed.select("doc_id", F.posexplode("s").alias("pos", "h")).join(seeds, "h")
+    # An outer explode keeps Spark from filtering on the size of "s" first, which
+    # would compute every word hash again for each shingle.
+    starts = (hashed.select("doc_id", F.posexplode_outer("s").alias("pos", "h")).join(seeds, "h")
               .select("doc_id", F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start"), "n").distinct()
               .groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("cuts")))
     cut = hashed.join(starts, "doc_id").select("doc_id", F.expr("explode(transform(cuts, c -> struct(slice(w, c.start + 1, c.n + 4) as v, slice(s, c.start + 1, c.n) as s)))").alias("c"))

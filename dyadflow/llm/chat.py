@@ -18,7 +18,7 @@ def escape(text: Column) -> Column:
 
 
 def unescape(text: Column) -> Column:
-    pieces = F.split(text, r"\\\\\\\\")
+    pieces = F.split(text, r"\\\\")
     return F.array_join(F.transform(pieces, lambda x: F.replace(x, F.lit("<\\p"), F.lit("<|"))), "\\")
 
 

@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dyadflow.session import materialize
+
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = ("the of and to in is that it for with der die das und den von zu mit ein ist "
               "le la les de des et en un une que du el los las se y para no").split()
@@ -76,4 +78,6 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass every rule, with their own columns."""
     own = docs.withColumn("_row", F.struct(*[F.col(f"`{c}`") for c in docs.columns])).select("_row", F.col("text"))
-    return measure(own).where(passes()).select("_row.*")
+    # Stored first: a filter pushed below the measures would compute them again and again.
+    judged = materialize(measure(own).select("_row", passes().alias("_ok")), "judged")
+    return judged.where("_ok").select("_row.*")

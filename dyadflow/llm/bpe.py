@@ -7,7 +7,9 @@ and grows until it agrees with both sides. A null text counts as empty."""
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,8 @@ from dyadflow.session import ship_package
 
 PIECE = 65_536
 MARGIN = 4
+# How byte-level BPE splits text into words before merging.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def _halves(text: str, piece: int, at: int = 0) -> list[tuple[int, int]]:
@@ -31,13 +35,14 @@ def _halves(text: str, piece: int, at: int = 0) -> list[tuple[int, int]]:
     return cuts
 
 
-def _encode(tok, text: str, a: int, b: int) -> list[tuple[int, int, int]]:
-    e = tok.encode(text[a:b], add_special_tokens=False)
-    return [(i, a + s, a + t) for i, (s, t) in zip(e.ids, e.offsets)]
+def _encode(tok, text: str, a: int, b: int) -> list[tuple[int, int]]:
+    """(id, position of its first character) of every token."""
+    ids = tok.encode(text[a:b], allowed_special="all")
+    return [(i, a + s) for i, s in zip(ids, tok.decode_with_offsets(ids)[1])]
 
 
-def _join(tok, text: str, left: list, right: list) -> list:
-    """Exact tokens of two neighbouring pieces."""
+def _join(tok, text: str, left: list, right: list, end: int) -> list:
+    """Exact tokens of two neighbouring pieces, the second of which stops at ``end``."""
     k = 16
     while True:
         i, j = max(0, len(left) - k), min(len(right), k)
@@ -46,7 +51,7 @@ def _join(tok, text: str, left: list, right: list) -> list:
             i -= 1
         while j < len(right) and not (text[right[j][1]] == " " and not text[right[j][1] - 1].isspace()):
             j += 1
-        mid = _encode(tok, text, left[i][1] if left else 0, right[j - 1][2] if right else len(text))
+        mid = _encode(tok, text, left[i][1] if left else 0, right[j][1] if j < len(right) else end)
         agree = (i == 0 or mid[:MARGIN] == left[i:i + MARGIN]) and (j == len(right) or mid[-MARGIN:] == right[j - MARGIN:j])
         if agree or (i == 0 and j == len(right)):
             return left[:i] + mid + right[j:]
@@ -56,22 +61,32 @@ def _join(tok, text: str, left: list, right: list) -> list:
 def encode(tok, text: str, piece: int = PIECE) -> list[int]:
     """Token ids of ``text``, equal to encoding it in one call."""
     if len(text) <= piece:
-        return tok.encode(text, add_special_tokens=False).ids
-    cuts = _halves(text, piece)
-    parts = [[(i, a + s, a + t) for i, (s, t) in zip(e.ids, e.offsets)]
-             for (a, _), e in zip(cuts, tok.encode_batch([text[a:b] for a, b in cuts], add_special_tokens=False))]
+        return tok.encode(text, allowed_special="all")
+    parts = [(_encode(tok, text, a, b), b) for a, b in _halves(text, piece)]
     while len(parts) > 1:
-        parts = [_join(tok, text, *parts[k:k + 2]) if k + 1 < len(parts) else parts[k] for k in range(0, len(parts), 2)]
-    return [t[0] for t in parts[0]]
+        parts = [(_join(tok, text, parts[k][0], *parts[k + 1]), parts[k + 1][1]) if k + 1 < len(parts) else parts[k]
+                 for k in range(0, len(parts), 2)]
+    return [i for i, _ in parts[0][0]]
 
 
+@lru_cache(maxsize=2)
 def load(model: str):
-    """A tokenizer without truncation and padding."""
-    from tokenizers import Tokenizer
-    tok = Tokenizer.from_str(model)
-    tok.no_truncation()
-    tok.no_padding()
-    return tok
+    """An encoder for the byte-level BPE tokenizer that the JSON text describes.
+
+    It gives the ids of the tokenizers library at a fraction of its time. Its merge
+    order is the order of ids; a file that means anything else is refused."""
+    from tiktoken import Encoding
+    spec = json.loads(model)
+    vocab, split = spec["model"]["vocab"], spec["pre_tokenizer"]
+    merged = [vocab["".join(m if isinstance(m, list) else m.split(" "))] for m in spec["model"]["merges"]]
+    if spec["normalizer"] or split["type"] != "ByteLevel" or split["add_prefix_space"] or merged != sorted(set(merged)):
+        raise ValueError("not a plain byte-level BPE tokenizer")
+    # The file writes printable bytes as themselves and the rest from code point 256 on.
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte = {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(sorted(set(range(256)) - set(plain)))}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    ranks = {bytes(byte[c] for c in t): i for t, i in vocab.items() if t not in special}
+    return Encoding("byte_bpe", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -88,7 +103,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 ids = encode(tok, t or "")
                 n.append(len(ids))
                 ids_sha.append(hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
-                text_sha.append(hashlib.sha256(tok.decode(ids, skip_special_tokens=False).encode()).hexdigest())
+                text_sha.append(hashlib.sha256(tok.decode_bytes(ids)).hexdigest())
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(n, pa.int64()), pa.array(ids_sha, pa.string()), pa.array(text_sha, pa.string())],
                                              ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from tokenizers import Tokenizer
 
 from dyadflow.llm import bpe, chat, language, leaks, lines, near, pages, private, quality, repeats
 
@@ -55,9 +56,13 @@ def test_leaks_are_found_and_clean_documents_left(spark, docs):
 
 def test_tree_encoding_equals_one_call():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
-        tok = bpe.load(f.read())
-    for text in ("The 'quick' brown  fox's\n\n été " * 40, "abcdefgh" * 200, "''s''re" * 100, "ü漢🙂" * 90, " " * 300, "<|endoftext|>a" * 40):
-        assert bpe.encode(tok, text, piece=37) == tok.encode(text, add_special_tokens=False).ids
+        model = f.read()
+    tok, whole = bpe.load(model), Tokenizer.from_str(model)
+    for text in ("The 'quick' brown  fox's\n\n été " * 40, "abcdefgh" * 200, "''s''re" * 100, "ü漢🙂" * 90, " " * 300, "<|endoftext|>a" * 40,
+                 "a\u00a0\u3000 b\x00\x85\u200b ½ ٣ क्षि \U0001f468\u200d\U0001f469 e\u0301\r\n\t " * 30):
+        ids = whole.encode(text, add_special_tokens=False).ids
+        assert bpe.encode(tok, text) == bpe.encode(tok, text, piece=37) == ids
+        assert tok.decode(ids) == whole.decode(ids, skip_special_tokens=False) == text
 
 
 def test_chats_read_back(spark):

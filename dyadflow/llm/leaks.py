@@ -35,13 +35,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> Da
     items = _blocks(_shingles(items.select("item_id", "text")).withColumn("v", F.col("w"))).select("item_id", "s", "f", "blocks")
     items = materialize(items, "items").where("size(s) > 0")
     seeds = items.select(F.size("s").alias("n"), F.posexplode("s").alias("at", "h")).distinct()
-    hashed = _shingles(docs.select("doc_id", "text")).select("doc_id", "w", "s")
+    docs = docs.select("doc_id", "text")
+    hashed = _shingles(docs).select("doc_id", "s")
     # An outer explode keeps Spark from filtering on the size of "s" first, which
     # would compute every word hash again for each shingle.
     starts = (hashed.select("doc_id", F.posexplode_outer("s").alias("pos", "h")).join(seeds, "h")
               .select("doc_id", F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start"), "n").distinct()
               .groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("cuts")))
-    cut = hashed.join(starts, "doc_id").select("doc_id", F.expr("explode(transform(cuts, c -> struct(slice(w, c.start + 1, c.n + 4) as v, slice(s, c.start + 1, c.n) as s)))").alias("c"))
+    # Only the few documents with a start are hashed again, so no arrays are shuffled.
+    cut = _shingles(docs.join(starts, "doc_id")).select("doc_id", F.expr("explode(transform(cuts, c -> struct(slice(w, c.start + 1, c.n + 4) as v, slice(s, c.start + 1, c.n) as s)))").alias("c"))
     windows = materialize(_blocks(cut.select("doc_id", "c.v", F.col("c.s").alias("ws"))).select("doc_id", "ws", F.col("f").alias("g"), F.col("blocks").alias("wb")).distinct(), "windows")
     index = items.select("item_id", "s", "f", F.posexplode("blocks").alias("k", "bits"))
     near = windows.select("doc_id", "ws", "g", F.posexplode("wb").alias("k", "bits")).join(index, ["k", "bits"])

@@ -6,8 +6,7 @@ split feature and threshold; rows with ``value <= threshold`` go left).  Its
 size is bounded by trees times nodes per tree, independent of the data, and
 checked before it is read into the driver.
 
-Scoring compiles every tree into a nested ``CASE WHEN`` expression and sums
-them, so it runs inside whole-stage code generation with no Python worker.
+Scoring is a pandas UDF that walks all trees level by level in numpy.
 Explanations use path-dependent TreeSHAP (Lundberg et al., 2020): for each
 leaf, its path's distinct features ``P``, the training-count share ``z_j``
 of the branches it takes on feature ``j`` and whether the row follows all of
@@ -66,8 +65,9 @@ def load_tree_model(tree_nodes: DataFrame, model_features: DataFrame,
                     max_nodes: int = MAX_MODEL_NODES) -> TreeModel:
     """Read a stored model into the driver after checking its size.
 
-    Rows equal in (tree, node) are copies, so one of each is kept.  A split
-    that points at a missing node is treated as a leaf."""
+    Rows equal in (tree, node) are copies, so one of each is kept.  A tree
+    without a root, or a split that points at a node without a row, is an
+    error: the scores of the rest would be wrong without a sign of it."""
     nodes = tree_nodes.dropDuplicates(["tree_id", "node_id"])
     rows = nodes.limit(max_nodes + 1).collect()
     if len(rows) > max_nodes:
@@ -82,11 +82,11 @@ def load_tree_model(tree_nodes: DataFrame, model_features: DataFrame,
         t.nodes[r["node_id"]] = Node(float(r["prediction"]), float(r["raw_count"]),
                                      r["left_child"], r["right_child"], r["feature_index"],
                                      None if r["threshold"] is None else float(r["threshold"]))
-    for t in trees.values():
-        for node in t.nodes.values():
-            if node.left not in t.nodes or node.right not in t.nodes:
-                node.left = node.right = None
-    return TreeModel(names, [trees[k] for k in sorted(trees) if 0 in trees[k].nodes])
+    for k, t in trees.items():
+        lost = {c for n in t.nodes.values() for c in (n.left, n.right) if c is not None and c >= 0} - t.nodes.keys()
+        if lost or 0 not in t.nodes:
+            raise ValueError(f"tree {k} lacks nodes {sorted(lost | ({0} - t.nodes.keys()))}")
+    return TreeModel(names, [trees[k] for k in sorted(trees)])
 
 
 def _is_leaf(node: Node) -> bool:

@@ -46,7 +46,7 @@ def rolling_std_col(c: str, n: int) -> Column:
 
 def momentum_col(c: str) -> Column:
     """Today minus the previous day of the same pair; 0 on the first day."""
-    return F.coalesce(F.col(c) - F.lag(c).over(by_pair()), F.lit(0.0)) + F.lit(0.0)
+    return near_zero(F.coalesce(F.col(c) - F.lag(c).over(by_pair()), F.lit(0.0))) + F.lit(0.0)
 
 
 def baseline_col(c: str = "conflict_events", n: int = settings.BASELINE_WINDOW,

@@ -15,7 +15,7 @@ import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dyadflow import settings
@@ -24,7 +24,7 @@ from dyadflow.plans import features as FJ
 from dyadflow.session import fresh_path, materialize
 from dyadflow.sources import archives as A
 from dyadflow.sources import manifest as M
-from dyadflow.sources.store import new_version_id, read_table_at, try_read, write_new, write_table
+from dyadflow.sources.store import commit_next, new_version_id, read_table_at, try_read, write_new
 from dyadflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -95,7 +95,7 @@ def collect(spark: SparkSession, data_dir: str, table_root: str | None = None,
             as_of: dt.date = settings.DEFAULT_AS_OF, days_back: int = settings.DAYS_BACK,
             layout: Sequence[int] = settings.JOB_LAYOUT, fmt: str = "parquet") -> Collected:
     """Run one collection: expand the selected archives once (stored),
-    report every file's status, and write the event table as a new version
+    report every file's status, and write the event table as the current version
     under ``table_root`` (Parquet, or headered CSV with ``fmt="csv"``)
     unless no event survives."""
     cutoff = settings.cutoff_text(as_of, days_back)
@@ -110,7 +110,7 @@ def collect(spark: SparkSession, data_dir: str, table_root: str | None = None,
     if events.isEmpty():
         return Collected(events, status, None)
     root = table_root or fresh_path(spark, "event_table")
-    path = write_table(events, os.path.join(root, new_version_id()), fmt)
+    path = commit_next(events, root, fmt)
     return Collected(read_table_at(spark, path, EVENT_SCHEMA, fmt), status, path)
 
 
@@ -176,7 +176,9 @@ def collect_resumable(spark: SparkSession, data_dir: str, table_root: str | None
                       layout: Sequence[int] = settings.JOB_LAYOUT) -> tuple[DataFrame, DataFrame]:
     """Collect file by file so that a stopped run can be restarted.
 
-    Files are processed in batches.  A batch first writes its rows to
+    Files that have arrived are processed in batches, by name; the scan reads
+    only the archives of the batch.  Files still missing are reported once the
+    rest is done, and collected by a later run, once they are there.  A batch first writes its rows to
     ``rows/batch=<id>`` and then commits by writing its files' status to
     ``ledger/batch=<id>``.  A restart skips every file in the ledger, and
     readers take rows only of committed batches, so rows written by a batch
@@ -190,19 +192,23 @@ def collect_resumable(spark: SparkSession, data_dir: str, table_root: str | None
     cutoff = settings.cutoff_text(as_of, days_back)
     selected = _selected(spark, data_dir, as_of, days_back)
     names = selected.select("file_name").distinct()
+    archives = read_table(spark, data_dir, "feed_archives")
     ledger = try_read(spark, ledger_dir, LEDGER_SCHEMA)
-    pending = names if ledger is None else names.join(ledger.select("file_name"), "file_name", "left_anti")
-    order = Window.orderBy("file_name")
-    numbered = materialize(pending.select(
-        "file_name", F.floor((F.row_number().over(order) - 1) / files_per_batch).cast("int").alias("batch_no")))
-    n_batches = numbered.select(F.coalesce(F.max("batch_no") + 1, F.lit(0))).first()[0]
-    done = 0
-    for b in range(n_batches):
-        if max_batches is not None and done >= max_batches:
+    arrived = archives.select(M.basename("path").alias("file_name"), "path").join(names, "file_name", "left_semi")
+    if ledger is not None:
+        arrived = arrived.join(ledger.select("file_name"), "file_name", "left_anti")
+    pending = materialize(arrived.groupBy("file_name").agg(F.collect_set("path").alias("paths")))
+    done, last, finished = 0, "", False
+    while max_batches is None or done < max_batches:
+        batch_rows = pending.filter(F.col("file_name") > last).orderBy("file_name").limit(files_per_batch).collect()
+        if not batch_rows:
+            finished = True
             break
-        batch_files = numbered.filter(F.col("batch_no") == b).select("file_name")
+        last = batch_rows[-1]["file_name"]
+        batch_files = spark.createDataFrame([(r["file_name"],) for r in batch_rows], "file_name string")
+        content = archives.filter(F.col("path").isin([p for r in batch_rows for p in r["paths"]]))
         expanded = materialize(kept_expansion(
-            A.expand_archives(_archives_named(spark, data_dir, batch_files), layout), cutoff))
+            A.expand_archives(content.withColumn("file_name", M.basename("path")), layout), cutoff))
         lines = A.archive_lines(expanded).withColumn("file_name", M.basename("path"))
         rows = lines.join(selected.select("file_name"), "file_name").select(*EVENT_COLUMNS)
         batch = new_version_id("b")
@@ -213,8 +219,17 @@ def collect_resumable(spark: SparkSession, data_dir: str, table_root: str | None
                           F.col("members").cast("int"), F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")))
         write_new(status, os.path.join(ledger_dir, f"batch={batch}"))
         done += 1
-    return committed_events(spark, root), (try_read(spark, ledger_dir, LEDGER_SCHEMA)
-                                           or spark.createDataFrame([], LEDGER_SCHEMA))
+    ledger = try_read(spark, ledger_dir, LEDGER_SCHEMA)
+    if ledger is None:
+        ledger = spark.createDataFrame([], LEDGER_SCHEMA)
+    events = committed_events(spark, root)
+    if not finished:
+        return events, ledger
+    present = archives.select(M.basename("path").alias("file_name"))
+    missing = names.join(present, "file_name", "left_anti").join(ledger, "file_name", "left_anti")
+    return events, ledger.unionByName(missing.select(
+        "file_name", F.lit("missing").alias("status"), F.lit(None).cast("int").alias("members"),
+        F.lit(0).cast("bigint").alias("lines"), F.lit(None).cast("string").alias("batch")))
 
 
 def committed_events(spark: SparkSession, table_root: str) -> DataFrame:

@@ -17,6 +17,7 @@ from dyadflow import settings
 from dyadflow.functions import pair_key, utc_day
 from dyadflow.operators import cleaning, labels, panel, windows
 from dyadflow.session import fresh_path, materialize
+from dyadflow.sources.store import commit_next
 from dyadflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -191,13 +192,12 @@ def sigma_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.sigma_frame(dense_panel_global(spark, data_dir))
 
 
-def write_feature_table(features: DataFrame, path: str) -> str:
-    """Store the feature table in day order: range-partitioned by day and
-    sorted within partitions, so readers of a day range touch few files."""
+def write_feature_table(features: DataFrame, root: str) -> str:
+    """Store the feature table as the current version at ``root``, in day order:
+    range-partitioned by day and sorted within partitions, so readers of a day
+    range touch few files."""
     n = max(1, features.sparkSession.sparkContext.defaultParallelism)
-    (features.repartitionByRange(n, "event_date").sortWithinPartitions("event_date", "pair_id")
-             .write.parquet(path))
-    return path
+    return commit_next(features.repartitionByRange(n, "event_date").sortWithinPartitions("event_date", "pair_id"), root)
 
 
 def build_feature_table(spark: SparkSession, data_dir: str, table_path: str | None = None, **kw) -> DataFrame:

@@ -35,7 +35,7 @@ def end_to_end_early_warning(spark: SparkSession, data_dir: str, work_root: str
     report_folds = training.train_risk_model(spark, data_dir, os.path.join(root, "training"), **fit_kw)
     aucs = [r["auc"] for r in report_folds.collect() if r["auc"] is not None]
     log.info("mean fold ROC AUC: %s", sum(aucs) / len(aucs) if aucs else None)
-    bundle_path = os.path.join(root, "training", "bundle")
+    bundle_path = training.current_bundle(spark, os.path.join(root, "training"))
     bundle = load_bundle(spark, bundle_path)
     model = trees.load_tree_model(
         gbt_tree_nodes(spark, bundle_path),

@@ -26,14 +26,14 @@ from dyadflow import settings
 from dyadflow.operators import cleaning, panel
 from dyadflow.plans import features as FJ
 from dyadflow.session import fresh_path
-from dyadflow.sources.store import commit_version, latest_version, read_version
+from dyadflow.sources.store import commit_next, commit_version, latest_version, read_version
 
 log = logging.getLogger(__name__)
 
 KEYS = ("event_date", "pair_id")
 SPLIT_AT = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
 SUMS_SCHEMA = ("event_date date, pair_id string, total_events bigint, conflict_events bigint, "
-               "sum_goldstein double, sum_tone double, total_mentions double")
+               "sum_goldstein double, sum_tone double, total_mentions double, merged_until bigint")
 
 
 def arrived_before(raw: DataFrame, at: dt.datetime) -> DataFrame:
@@ -77,18 +77,27 @@ def upsert_daily_panel(spark: SparkSession, data_dir: str, work_root: str | None
                        split_at: dt.datetime = SPLIT_AT, as_of=settings.DEFAULT_AS_OF,
                        days_back: int = settings.DAYS_BACK) -> DataFrame:
     """Store the rollup of rows published before ``split_at``, then merge the
-    rows published since; returns the merged rollup."""
+    rows published since; returns the merged rollup.
+
+    Each version carries the publication time up to which rows are in it
+    (``merged_until``, microseconds, exclusive), so a later run adds only rows
+    published after that, whatever day their events are dated."""
     root = work_root or fresh_path(spark, "daily_panel")
     cutoff = settings.cutoff_text(as_of, days_back)
     raw = FJ.raw_events(spark, data_dir)
-    head = latest_version(spark, root)
-    if head is None:
-        commit_version(panel.daily_sums(cleaning.clean_events(arrived_before(raw, split_at), cutoff)), root, 0)
-        head = (0, None)
+    until = int(split_at.timestamp() * 1_000_000)
+    if latest_version(spark, root) is None:
+        first = panel.daily_sums(cleaning.clean_events(arrived_before(raw, split_at), cutoff))
+        commit_next(first.withColumn("merged_until", F.lit(until)), root)
     current = read_version(spark, root, SUMS_SCHEMA)
-    update = panel.daily_sums(cleaning.clean_events(arrived_since(raw, split_at), cutoff))
-    commit_version(merge_sums(current, update), root, head[0] + 1)
-    return panel.sums_to_rollup(read_version(spark, root, SUMS_SCHEMA))
+    done = current.agg(F.coalesce(F.max("merged_until"), F.lit(until))).first()[0]
+    newest = raw.agg(F.unix_micros(F.max("added_at"))).first()[0]
+    if newest is not None and newest >= done:
+        fresh = raw.filter((F.col("added_at") >= F.timestamp_micros(F.lit(done)))
+                           & (F.col("added_at") <= F.timestamp_micros(F.lit(newest))))
+        merged = merge_sums(current.drop("merged_until"), panel.daily_sums(cleaning.clean_events(fresh, cutoff)))
+        commit_next(merged.withColumn("merged_until", F.lit(newest + 1)), root)
+    return panel.sums_to_rollup(read_version(spark, root, SUMS_SCHEMA).drop("merged_until"))
 
 
 def upsert_feature_table(spark: SparkSession, data_dir: str, work_root: str | None = None,

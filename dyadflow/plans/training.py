@@ -21,6 +21,7 @@ from dyadflow.operators import summaries, validation
 from dyadflow.plans import features as FJ
 from dyadflow.session import fresh_path, materialize
 from dyadflow.sources.bundle import Bundle, load_bundle, save_bundle
+from dyadflow.sources.store import commit_next, new_version_id, read_version
 
 log = logging.getLogger(__name__)
 
@@ -111,18 +112,26 @@ def train_risk_model(spark: SparkSession, data_dir: str, work_root: str | None =
     walk-forward, refit on every labelled row and save the bundle (model,
     feature order, pair statistics).  Returns the fold report."""
     root = work_root or fresh_path(spark, "training")
-    FJ.build_feature_table(spark, data_dir, table_path=os.path.join(root, "features"))
-    features = spark.read.parquet(os.path.join(root, "features"))
+    features = FJ.build_feature_table(spark, data_dir, table_path=os.path.join(root, "features"))
     rows = indexed_training_rows(features)
     balance = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     log.info("class balance of labelled rows: %s", balance)
     report = materialize(cross_validate(rows, k, "all", **fit_kw))
     model = M.fit(rows, **fit_kw)
     bundle = Bundle(model, list(settings.MODEL_FEATURES), summaries.pair_stats(features))
-    save_bundle(spark, bundle, os.path.join(root, "bundle"))
+    path = save_bundle(spark, bundle, os.path.join(root, "bundle", new_version_id()))
+    commit_next(spark.createDataFrame([(path,)], "path string"), os.path.join(root, "current_bundle"))
     return report
 
 
+def current_bundle(spark: SparkSession, work_root: str) -> str:
+    """Folder of the newest bundle that :func:`train_risk_model` saved there."""
+    saved = read_version(spark, os.path.join(work_root, "current_bundle"), "path string")
+    if saved is None:
+        raise FileNotFoundError(f"no model bundle below {work_root}")
+    return saved.first()["path"]
+
+
 def score_with_bundle(spark: SparkSession, bundle_path: str, rows: DataFrame) -> DataFrame:
     """Score feature rows with a saved bundle (unseen pairs get 0 and 0.0)."""
     b = load_bundle(spark, bundle_path)

@@ -47,17 +47,23 @@ def write_new(df: DataFrame, path: str) -> str:
 _LOG_SCHEMA = "version bigint, attempt string"
 
 
-def commit_version(df: DataFrame, root: str, version: int) -> str:
+def commit_version(df: DataFrame, root: str, version: int, fmt: str = "parquet") -> str:
     """Write ``df`` as ``version`` of the table at ``root`` and commit it."""
     attempt = new_version_id("a")
     part = os.path.join(root, "data", f"version={version}", f"attempt={attempt}")
-    df.write.mode("errorifexists").parquet(part)
+    write_table(df, part, fmt)
     spark = df.sparkSession
     spark.createDataFrame([(int(version), attempt)], _LOG_SCHEMA).coalesce(1) \
          .write.mode("errorifexists").parquet(os.path.join(root, "_log", f"version={version}", f"attempt={attempt}"))
     return part
 
 
+def commit_next(df: DataFrame, root: str, fmt: str = "parquet") -> str:
+    """Commit ``df`` as the new current version of the table at ``root``."""
+    head = latest_version(df.sparkSession, root)
+    return commit_version(df, root, 0 if head is None else head[0] + 1, fmt)
+
+
 def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     """(version, attempt) of the newest committed version, or ``None``."""
     log = try_read(spark, os.path.join(root, "_log"), "version bigint, attempt string")
@@ -68,14 +74,14 @@ def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     return None if row is None else (int(row["version"]), row["attempt"])
 
 
-def read_version(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
+def read_version(spark: SparkSession, root: str, schema: str | None = None, fmt: str = "parquet") -> DataFrame | None:
     """The newest committed version of the table at ``root``."""
     head = latest_version(spark, root)
     if head is None:
         return None
     version, attempt = head
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(os.path.join(root, "data", f"version={version}", f"attempt={attempt}"))
+    part = os.path.join(root, "data", f"version={version}", f"attempt={attempt}")
+    return spark.read.parquet(part) if schema is None else read_table_at(spark, part, schema, fmt)
 
 
 def read_committed(spark: SparkSession, root: str, schema: str) -> DataFrame:

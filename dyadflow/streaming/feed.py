@@ -42,6 +42,13 @@ CLEAN_SCHEMA = ("global_event_id bigint, event_date date, actor1 string, actor2
                 "goldstein double, mentions double, tone double")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever store it lies."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.getFileStatus(place).isDirectory()
+
+
 def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Read Parquet files as a stream, oldest file first.
 
@@ -50,7 +57,7 @@ def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: i
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if path.endswith(".parquet"):
+    if not is_folder(spark, path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -96,14 +103,16 @@ def stream_ingest_events(spark: SparkSession, data_dir: str, work_root: str | No
 
 def _merge_updates(table_root: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = read_version(spark, table_root, ROLLUP_SUMS_SCHEMA)
-        if current is None:
-            merged = batch
-        else:
-            kept = current.join(batch.select("event_date", "pair_id"), ["event_date", "pair_id"], "left_anti")
-            merged = kept.unionByName(batch)
-        commit_version(merged, table_root, batch_id + 1)
+        current = read_version(batch.sparkSession, table_root, ROLLUP_SUMS_SCHEMA)
+        # Read twice below; without this the stateful aggregation would run twice.
+        merged = batch.persist()
+        try:
+            if current is not None:
+                keys = ["event_date", "pair_id"]
+                merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+            commit_version(merged, table_root, batch_id + 1)
+        finally:
+            batch.unpersist()
     return merge
 
 

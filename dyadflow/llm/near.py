@@ -41,8 +41,9 @@ def shingles(text: str | None, size: int = 5) -> np.ndarray:
 def signature(sh: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
     """Circulant MinHash values of a non-empty shingle set."""
     first = _mix((sh ^ (sh >> np.uint64(32))).astype(np.uint32), 0x7FEB352D, 0x846CA68B)
-    step = np.uint32(0x9E3779B1)
-    return np.array([_mix(first + np.uint32(k) * step, 0x21F0AAAD, 0xD35A2D97).min() for k in np.arange(size, dtype=np.uint32)], np.uint32)
+    shifts = np.arange(size, dtype=np.uint32)[:, None] * np.uint32(0x9E3779B1)
+    # All shifts of a slice at once; slices keep the table of a long text small.
+    return np.min([_mix(first[i:i + 512] + shifts, 0x21F0AAAD, 0xD35A2D97).min(axis=1) for i in range(0, len(first), 512)], axis=0)
 
 
 def _sketch(batches):

@@ -79,6 +79,25 @@ def test_surrogates_are_consistent_and_distinct():
     assert n == 4 and first == third != second and "a.b@" not in text and "555-0100" not in text
 
 
+def test_whole_names_and_later_mentions_go():
+    # Made-up people.
+    for text, gone in (("Mr. John F. Smith came. Smith said that John's dog left.", "John F. Smith"), ("Herr Иванов. Иванов ушёл.", "Иванов иванов"),
+                       ("Yesterday Susan Miller spoke. Miller left.", "Susan Miller"), ("Frau Dr. Eva von Stein rief an, Stein!", "Eva Stein"),
+                       ("El señor García López llegó. López habló.", "García López")):
+        out, n = private.replace_private(text, b"k")
+        assert n >= 2 and not any(w in out for w in gone.split())
+        assert private.replace_private(text, b"k")[0] == out
+    assert private.replace_private("Mr. and Mrs. are titles. Die Frau ist da.", b"k") == ("Mr. and Mrs. are titles. Die Frau ist da.", 0)
+
+
+def test_surrogates_keep_the_script_and_always_end():
+    # Made-up contact details.
+    for text in ("почта@почта.рф", "２１２５５５０１００", "_@_._"):
+        out, n = private.replace_private(text, b"k")
+        assert n == 1 and out != text
+    assert not any(c.isascii() and c.isalpha() for c in private.replace_private("почта@почта.рф", b"k")[0])
+
+
 def test_page_text():
     html = "<title>T</title><nav>menu</nav><article><h1>A &amp; B</h1><p>One\n two<div class='comments'>no</div></article><footer>f</footer>"
     assert pages.main_text(html) == "A & B\nOne two" and pages.main_text(None) == ""

@@ -7,20 +7,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_SHARE = 0.2
-MIN_PAGES = 10
+# Site notices often stand on about a tenth of the pages only.
+MAX_SHARE = 0.07
+MIN_PAGES = 3
 
 
 def drop_boilerplate(docs: DataFrame, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
     """``docs`` (doc_id, text, source, ...) with boilerplate lines cut from the text.
 
     A line goes if more than ``max_share`` of its site's pages hold it and at
-    least ``min_pages`` do. Only line hashes are shuffled before the last join."""
+    least ``min_pages`` do. Pages with the same text count once, so copies of a page
+    keep their text. Only hashes are shuffled before the last join."""
     site = F.coalesce(F.col("source").cast("string"), F.lit(""))
     keys = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), lambda x: F.xxhash64(x)))
-    lines = docs.select("doc_id", site.alias("_site"), F.explode(keys).alias("_line"))
-    totals = docs.groupBy(site.alias("_site")).agg(F.count("*").alias("_pages"))
-    common = (lines.groupBy("_site", "_line").agg(F.count("*").alias("_n")).where(F.col("_n") >= min_pages)
+    page = F.xxhash64("text").alias("_page")
+    lines = docs.select("doc_id", site.alias("_site"), page, F.explode(keys).alias("_line"))
+    totals = docs.select(site.alias("_site"), page).groupBy("_site").agg(F.count_distinct("_page").alias("_pages"))
+    common = (lines.groupBy("_site", "_line").agg(F.count_distinct("_page").alias("_n")).where(F.col("_n") >= min_pages)
               .join(totals, "_site").where(F.col("_n") > max_share * F.col("_pages")).select("_site", "_line"))
     cut = lines.join(common, ["_site", "_line"]).groupBy("doc_id", "_site").agg(F.collect_set("_line").alias("_cut"))
     cut = cut.withColumnsRenamed({"doc_id": "_doc", "_site": "_cut_site"})

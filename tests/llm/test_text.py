@@ -49,6 +49,13 @@ def test_lines_common_to_a_site_go(spark):
     assert got[3] == "own 3" and got[99] is None and len(got) == 13
 
 
+def test_lines_on_a_tenth_of_the_pages_and_on_small_sites_go(spark):
+    rows = [(i, ("Menu\n" if i % 10 == 0 else "") + f"own {i}", "large") for i in range(100)] + [(100 + i, f"Menu\nown {i}", "small") for i in range(4)]
+    df = spark.createDataFrame(rows + [(200 + i, "one text\nin three copies", "mirror") for i in range(3)], SCHEMA)
+    got = {r.doc_id: r.text for r in lines.drop_boilerplate(df).collect()}
+    assert got[10] == "own 10" and got[101] == "own 1" and got[201] == "one text\nin three copies"
+
+
 def test_leaks_are_found_and_clean_documents_left(spark, docs):
     items = spark.createDataFrame([(1, words(30, "q")), (2, words(30, "z")), (3, None)], "item_id long, text string")
     assert [(r.doc_id, r.item_id) for r in leaks.find_leaks(docs, items).collect()] == [(6, 1)]

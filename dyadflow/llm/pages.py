@@ -1,11 +1,12 @@
 """Extracts the main text of web pages.
 
 The standard library's parser streams events into lines (blocks). Each has a
-text-to-tag ratio; the ratios are smoothed with a Gaussian and lines above a share
-of their mean form the content regions. Parts that are never article text (menus,
-footers, forms, adverts, notices, comments) are skipped while parsing, and where a
-page marks its article, only lines inside count and all of them stay. A null or
-empty page gives an empty text."""
+text-to-tag ratio, taken as a logarithm so that one long paragraph does not outweigh
+short ones. The ratios are smoothed with a Gaussian, and lines above a share of their
+mean form the content regions. Text in links counts against a line, and a place inside
+the page's marked article counts for it. Parts that are never article text (menus,
+footers, forms, adverts, notices, comments) are skipped while parsing. A null or empty
+page gives an empty text."""
 
 from __future__ import annotations
 
@@ -20,22 +21,24 @@ from dyadflow.session import ship_package
 
 BLOCKS = frozenset("p div h1 h2 h3 h4 h5 h6 li ul ol dl dt dd table tr td th article section main blockquote pre br hr figure figcaption body title".split())
 SKIPPED = frozenset("script style nav header footer aside form noscript template button select textarea iframe svg title head".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 CHROME = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo|banner|cookies?|consent|notice|comments?|sidebar|menu|nav\w*|breadcrumbs?|footer|header|related|share|social|newsletter|popup|modal)(?:$|[\s_-])", re.I)
 
 
 class Lines(HTMLParser):
-    """Collects [text, tags, inside an article] for each block."""
+    """Collects (text, tags, inside an article, share of text in links) for each block."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines, self.text, self.tags, self.open, self.off, self.article = [], [], 0, [], 0, 0
+        self.link, self.heading, self.linked = 0, 0, 0
 
     def flush(self):
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self.article > 0))
-        self.text, self.tags = [], 0
+            self.lines.append((text, self.tags, self.article > 0, self.linked / sum(len("".join(t.split())) for t in self.text)))
+        self.text, self.tags, self.linked = [], 0, 0
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
@@ -45,8 +48,11 @@ class Lines(HTMLParser):
             return
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         off = tag in SKIPPED or (tag not in ("html", "body", "article", "main") and bool(CHROME.search(named)))
-        self.open.append((tag, off))
+        link = tag == "a" and any(k == "href" for k, _ in attrs)
+        self.open.append((tag, off, link))
         self.off += off
+        self.link += link
+        self.heading += tag in HEADINGS
         self.article += tag in ("article", "main")
 
     def handle_startendtag(self, tag, attrs):
@@ -58,10 +64,12 @@ class Lines(HTMLParser):
         if tag in BLOCKS:
             self.flush()
         self.tags += 1
-        if any(t == tag for t, _ in self.open):
+        if any(t == tag for t, *_ in self.open):
             while self.open:
-                t, off = self.open.pop()
+                t, off, link = self.open.pop()
                 self.off -= off
+                self.link -= link
+                self.heading -= t in HEADINGS
                 self.article -= t in ("article", "main")
                 if t == tag:
                     break
@@ -69,23 +77,25 @@ class Lines(HTMLParser):
     def handle_data(self, data):
         if not self.off:
             self.text.append(data)
+            # A heading often links to its own page.
+            if self.link and not self.heading:
+                self.linked += len("".join(data.split()))
 
 
-def main_text(html: str | None, sigma: float = 1.0, share: float = 0.3) -> str:
+def main_text(html: str | None, sigma: float = 1.0, share: float = 0.6, article: float = 1.5) -> str:
     """The page's content lines, joined by newlines."""
     p = Lines()
     p.feed(html or "")
     p.close()
     p.flush()
-    if any(a for *_, a in p.lines):
-        return "\n".join(t for t, _, a in p.lines if a)
     if not p.lines:
         return ""
-    ratio = np.array([len(t) / max(1, n) for t, n, _ in p.lines])
+    ratio = np.array([np.log1p(len(t) / max(1, n)) for t, n, *_ in p.lines])
     x = np.arange(-3, 4)
     kernel = np.exp(-x * x / (2 * sigma * sigma))
     smooth = np.convolve(np.pad(ratio, 3, mode="edge"), kernel / kernel.sum(), "valid")
-    return "\n".join(t for (t, *_), r in zip(p.lines, smooth) if r >= share * smooth.mean())
+    score = smooth * [(article if a else 1) * (1 - linked) for *_, a, linked in p.lines]
+    return "\n".join(t for (t, *_), s in zip(p.lines, score) if s > 0 and s >= share * smooth.mean())
 
 
 def _run(batches):

@@ -110,6 +110,14 @@ def test_page_text():
     assert pages.main_text(html) == "A & B\nOne two" and pages.main_text(None) == ""
 
 
+def test_page_regions_follow_the_text_not_the_article_tag():
+    text = "The harbour was quiet in the morning and the boats lay still. " * 4
+    links = "<ul>" + "".join(f"<li><a href='/{i}'>More news {i}</a></li>" for i in range(8)) + "</ul>"
+    assert "harbour" in pages.main_text(f"<article><p>Teaser</p></article><div><p>{text}</p><p>{text}</p></div>")
+    got = pages.main_text(f"<main><h1><a href='/'>Story</a></h1><p>{text}</p>{links}<p>{text}</p></main>")
+    assert got == "\n".join(["Story", text.strip(), text.strip()])
+
+
 def test_language_of_unseen_text(spark):
     model = language.train(["the cat and the dog"] * 20 + ["der Hund und die Katze"] * 20, ["en"] * 20 + ["de"] * 20)
     df = spark.createDataFrame([(1, "the dog and cat"), (2, "und der Hund"), (3, "123"), (4, None)], "doc_id long, text string")

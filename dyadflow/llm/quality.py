@@ -19,7 +19,7 @@ THRESHOLDS = (
     ("n_words", 50, None),
     ("repeat_ratio", None, 0.5),
     ("mean_word_chars", 2.0, 15.0),
-    ("symbol_ratio", None, 0.5),
+    ("symbol_ratio", None, 0.1),
     ("stop_ratio", 0.02, None),
     ("dup_line_ratio", None, 0.5),
 )
@@ -55,7 +55,7 @@ def measure(docs: DataFrame) -> DataFrame:
     stops = F.size(F.filter("_w", lambda x: F.lower(x).isin(*STOP_WORDS)))
     return df.withColumns({
         "repeat_ratio": F.col("n_repeat_words") / n, "mean_word_chars": F.col("word_chars") / n,
-        "symbol_ratio": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)), "stop_ratio": stops / n,
+        "symbol_ratio": F.col("n_symbols") / n, "stop_ratio": stops / n,
         "dup_line_ratio": F.col("n_dup_lines") / F.greatest(F.size("_lines"), F.lit(1))}).drop("_w", "_h", "_t", "_p", "_lines")
 
 

@@ -43,6 +43,15 @@ def test_quality_counts(spark):
     assert got == {1: (11, 11, 1, 6), 2: (0, 0, 0, 0)}
 
 
+def test_symbols_are_measured_per_word(spark):
+    # Made-up junk: a menu, and words with symbols stuck to them.
+    texts = ["the and of | " * 20, "the lorem### ipsum of " * 20, "the lorem ipsum of " * 20]
+    df = spark.createDataFrame([(i, " ".join(f"{w}{n}" if w.isalpha() and len(w) > 3 else w for n, w in enumerate(t.split()))) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.symbol_ratio for r in quality.measure(df).collect()}
+    assert got == {0: 0.25, 1: 0.75, 2: 0.0}
+    assert [r.ok for r in quality.measure(df).orderBy("doc_id").select(quality.passes([t for t in quality.THRESHOLDS if t[0] == "symbol_ratio"]).alias("ok")).collect()] == [False, False, True]
+
+
 def test_lines_common_to_a_site_go(spark):
     df = spark.createDataFrame([(i, f"Menu\nown {i}", "s") for i in range(12)] + [(99, None, None)], SCHEMA)
     got = {r.doc_id: r.text for r in lines.drop_boilerplate(df).collect()}

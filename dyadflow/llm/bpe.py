@@ -1,18 +1,20 @@
 """Byte-pair encoding and decoding of whole texts.
 
-Long texts are halved until the pieces are short. The pieces are encoded in
-parallel and joined as a tree: a window of tokens around each join is encoded anew
-and grows until it agrees with both sides. A null text counts as empty."""
+Texts are encoded in parallel, each within one task. Long ones are halved until the
+pieces are short. The pieces are encoded one after another and joined as a tree: a
+window of tokens around each join is encoded anew and grows until it agrees with
+both sides. A null text counts as empty."""
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from dyadflow.session import ship_package
 
@@ -89,27 +91,36 @@ def load(model: str):
     return Encoding("byte_bpe", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """doc_id, n_tokens, and digests of the ids and of the decoded text."""
+def _add_column(docs: DataFrame, source: str, name: str, kind, arrow, tokenizer_file: str, convert) -> DataFrame:
+    """``docs`` with the column ``name``: ``convert(encoder, value)`` of every value of ``source``."""
     ship_package(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
+    at = docs.columns.index(source)
 
     def run(batches):
         tok = load(model.value)
         for b in batches:
-            n, ids_sha, text_sha = [], [], []
-            for t in b.column(1).to_pylist():
-                ids = encode(tok, t or "")
-                n.append(len(ids))
-                ids_sha.append(hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
-                text_sha.append(hashlib.sha256(tok.decode_bytes(ids)).hexdigest())
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(n, pa.int64()), pa.array(ids_sha, pa.string()), pa.array(text_sha, pa.string())],
-                                             ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            new = pa.array([convert(tok, v) for v in b.column(at).to_pylist()], arrow)
+            yield pa.RecordBatch.from_arrays([*b.columns, new], [*b.schema.names, name])
+
+    return docs.mapInArrow(run, StructType([*docs.schema.fields]).add(name, kind))
+
+
+def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``docs`` with the token ids of each text as ``ids``."""
+    return _add_column(docs, "text", "ids", ArrayType(IntegerType()), pa.list_(pa.int32()), tokenizer_file, lambda tok, t: encode(tok, t or ""))
+
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+def decode_ids(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``tokens`` with the text that each row's ``ids`` stand for as ``decoded``."""
+    return _add_column(tokens, "ids", "decoded", StringType(), pa.string(), tokenizer_file, lambda tok, ids: tok.decode(ids))
 
 
 def token_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token counts and digests of every document."""
-    return encode_texts(spark.read.parquet(f"{data_dir}/documents.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Token counts and digests of the ids and the decoded text of every document."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokens = encode_texts(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), file).select("doc_id", "ids")
+    return decode_ids(tokens, file).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -81,6 +81,15 @@ def test_tree_encoding_equals_one_call():
         assert tok.decode(ids) == whole.decode(ids, skip_special_tokens=False) == text
 
 
+def test_token_ids_are_kept_and_decode_to_the_text(docs):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokens = bpe.encode_texts(docs, file)
+    assert tokens.columns == [*docs.columns, "ids"]
+    whole = Tokenizer.from_file(file)
+    for r in bpe.decode_ids(tokens, file).collect():
+        assert r.ids == whole.encode(r.text or "", add_special_tokens=False).ids and r.decoded == (r.text or "")
+
+
 def test_chats_read_back(spark):
     said = [(1, 0, "user", "a <|turn|> \\p \\\\ <\\p|"), (1, 1, "user", None), (1, 2, "assistant", "ok <|end|>")]
     df = spark.createDataFrame(said, "conv_id long, turn int, role string, text string")

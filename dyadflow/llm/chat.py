@@ -2,6 +2,7 @@
 
 Turns are collected as structs, sorted, merged where one role speaks twice and
 joined. Control strings inside texts are escaped, so the text reads back exactly.
+Spans say which characters are the assistant's and count in the training loss.
 Null texts and roles count as empty; repeated rows stay repeated turns."""
 
 from __future__ import annotations
@@ -23,12 +24,20 @@ def unescape(text: Column) -> Column:
 
 
 def format_chats(turns: DataFrame) -> DataFrame:
-    """(conv_id, formatted): one text per conversation."""
+    """(conv_id, formatted, loss_spans): one text per conversation.
+
+    ``loss_spans`` holds (start, end) of every assistant text in ``formatted``, in
+    characters from 0, the end excluded. Markers are outside."""
     t = F.struct("turn", escape(F.coalesce("role", F.lit(""))).alias("role"), escape(F.coalesce("text", F.lit(""))).alias("text"))
     df = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(t)).alias("t"))
-    return df.select("conv_id", F.expr(f"""array_join(transform(t, (x, i) -> concat(
-        if(i > 0 and t[i - 1].role = x.role, '{PART}', concat('{START}', x.role, '{BODY}')), x.text,
-        if(coalesce(get(t, i + 1).role = x.role, false), '', '{END}'))), '')""").alias("formatted"))
+    df = df.select("conv_id", F.expr(f"""transform(t, (x, i) -> struct(
+        if(i > 0 and t[i - 1].role = x.role, '{PART}', concat('{START}', x.role, '{BODY}')) as head, x.text as text,
+        if(coalesce(get(t, i + 1).role = x.role, false), '', '{END}') as tail, x.role = 'assistant' as loss))""").alias("t"))
+    return df.select("conv_id", F.expr("array_join(transform(t, x -> concat(x.head, x.text, x.tail)), '')").alias("formatted"), F.expr("""aggregate(t,
+        struct(0 as at, cast(array() as array<struct<start: int, end: int>>) as spans),
+        (a, x) -> struct(a.at + length(x.head) + length(x.text) + length(x.tail) as at, if(x.loss, concat(a.spans, array(struct(
+            a.at + length(x.head) as start, a.at + length(x.head) + length(x.text) as end))), a.spans) as spans),
+        a -> a.spans)""").alias("loss_spans"))
 
 
 def read_back(chats: DataFrame) -> DataFrame:
@@ -41,10 +50,10 @@ def read_back(chats: DataFrame) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """What the formatted text of each conversation holds, and what the loss mask covers."""
+    """What the formatted text of each conversation holds, and what its loss spans cover."""
     df = read_back(format_chats(turns))
     said = F.array_join(F.transform("turns", lambda x: F.concat(x.role, F.lit("\n"), x.text, F.lit("\n"))), "")
-    df = df.withColumn("_loss", F.array_join(F.transform(F.filter("turns", lambda x: x.role == "assistant"), lambda x: x.text), ""))
+    df = df.withColumn("_loss", F.array_join(F.transform("loss_spans", lambda s: unescape(F.substring("formatted", s.start + 1, s.end - s.start))), ""))
     return df.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said.cast("binary"), 256).alias("turns_sha256"),
                      F.length("_loss").cast("long").alias("loss_chars"), F.sha2(F.col("_loss").cast("binary"), 256).alias("loss_sha256"),
                      F.length("formatted").cast("long").alias("formatted_chars"))

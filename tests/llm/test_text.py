@@ -97,6 +97,14 @@ def test_chats_read_back(spark):
     assert [tuple(t) for t in got] == [(r, t or "") for _, _, r, t in said]
 
 
+def test_loss_spans_cut_out_the_assistant_texts(spark):
+    # A made-up conversation.
+    said = [(1, 0, "system", "be kind"), (1, 1, "user", "hi 🙂 <|end|>"), (1, 2, "assistant", "é <|turn|> \\"), (1, 3, "assistant", "more"), (1, 4, "user", "bye"),
+            (1, 5, "assistant", None), (2, 0, "user", "alone")]
+    got = {r.conv_id: r for r in chat.format_chats(spark.createDataFrame(said, "conv_id long, turn int, role string, text string")).collect()}
+    assert [got[1].formatted[s.start:s.end] for s in got[1].loss_spans] == ["é <\\pturn|> \\\\", "more", ""] and got[2].loss_spans == []
+
+
 def test_surrogates_are_consistent_and_distinct():
     # Made-up contact details.
     text, n = private.replace_private("Mail a.b@x.example.com or c.d@x.example.com or a.b@x.example.com, +1 (212) 555-0100", b"k")

@@ -1,9 +1,9 @@
 """Removes long passages that an earlier document already holds.
 
-Seed and extend: winnowed anchors that two documents share are the seeds. Each
-is extended both ways to all the windows it stands for, and overlapping repeated
-windows merge into maximal repeats. Every window of ``WINDOW`` words has exactly one
-anchor, so none is missed and no pairs of documents are listed. Null and short
+Every window of ``WINDOW`` words has exactly one winnowed anchor. Only windows whose
+anchor two documents share can repeat; these are hashed and grouped, and overlapping
+repeated windows merge into maximal repeats. None is missed and no pairs of documents
+are listed. Null and short
 texts have no windows and stay whole."""
 
 from __future__ import annotations

@@ -1,7 +1,8 @@
 """Language identification from averaged hashed subword embeddings.
 
 A linear softmax over mean n-gram embeddings is trained by stochastic gradient
-descent in numpy on a bounded sample. Texts without a letter, null ones included,
+descent in numpy on a bounded sample of rows. Spark tasks count the n-grams of their
+whole texts, so a row has a bounded size however long its text is. Texts without a letter, null ones included,
 are ``und`` with score 0. Scores are softened by a temperature fitted on rows held
 back from training; a caller may reject low ones."""
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dyadflow.session import ship_package
 
-BUCKETS, DIMS, SAMPLE, SAMPLE_CHARS = 1 << 15, 16, 4000, 2000
+BUCKETS, DIMS, SAMPLE = 1 << 15, 16, 4000
 
 
 def _grams(text: str) -> np.ndarray:
@@ -25,12 +26,23 @@ def _grams(text: str) -> np.ndarray:
     return np.concatenate([(x * np.uint32(2654435761)) >> np.uint32(17) for x in (b, two, three)])
 
 
-def train(texts: list[str], langs: list[str], epochs: int = 5, rate: float = 0.5, seed: int = 1):
+def count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that a text fills, and how often."""
+    return np.unique(_grams(text), return_counts=True)
+
+
+def train(texts: list[str], langs: list[str], **settings):
+    """The model of ``train_on_counts`` for texts at hand."""
+    kept = [(t, k) for t, k in zip(texts, langs) if t]
+    return train_on_counts([count_grams(t) for t, _ in kept], [k for _, k in kept], **settings)
+
+
+def train_on_counts(counts: list[tuple[np.ndarray, np.ndarray]], langs: list[str], epochs: int = 5, rate: float = 0.5, seed: int = 1):
     """(sorted languages, scores per bucket and language, temperature)."""
     names = sorted(set(langs))
     rng = np.random.default_rng(seed)
     emb, out = rng.normal(0, 0.1, (BUCKETS, DIMS)), np.zeros((DIMS, len(names)))
-    rows = [(*np.unique(_grams(t), return_counts=True), names.index(k)) for t, k in zip(texts, langs) if t]
+    rows = [(ids, n, names.index(k)) for (ids, n), k in zip(counts, langs)]
     held, rows = rows[::10], [r for i, r in enumerate(rows) if i % 10] or rows
     for _ in range(epochs):
         for i in rng.permutation(len(rows)):
@@ -78,12 +90,26 @@ def predict(docs: DataFrame, model, reject_below: float = 0.0) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
+def sample_counts(docs: DataFrame, size: int = SAMPLE) -> DataFrame:
+    """(lang, ids, n): n-gram counts of the whole texts of at most ``size`` labelled rows."""
+    ship_package(docs.sparkSession)
+
+    def run(batches):
+        for b in batches:
+            found = [count_grams(t) for t in b.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array([i.astype(np.int32) for i, _ in found], pa.list_(pa.int32())),
+                                              pa.array([n.astype(np.int32) for _, n in found], pa.list_(pa.int32()))], ["lang", "ids", "n"])
+
+    rows = docs.where(F.col("lang").isNotNull() & (F.col("text") != "")).select("lang", "text", F.xxhash64("doc_id").alias("o"))
+    return rows.orderBy("o").limit(size).select("lang", "text").mapInArrow(run, "lang string, ids array<int>, n array<int>")
+
+
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for all documents; a quarter of them never trains the model."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    # At most SAMPLE labelled rows, each shortened, reach the driver for training.
-    rows = (docs.where(~held & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.xxhash64("doc_id").alias("o"))
-            .orderBy("o").limit(SAMPLE).collect())
-    model = train([r.text for r in rows], [r.lang for r in rows])
+    # At most SAMPLE rows of counts reach the driver for training.
+    rows = sample_counts(docs.where(~held)).toArrow()
+    counts = [(i.values.to_numpy(), n.values.to_numpy()) for i, n in zip(rows["ids"], rows["n"])]
+    model = train_on_counts(counts, rows["lang"].to_pylist())
     return predict(docs, model).withColumn("held_out", held).select("doc_id", "held_out", "lang_pred", "score")

@@ -148,3 +148,8 @@ def test_language_of_unseen_text(spark):
     model = language.train(["the cat and the dog"] * 20 + ["der Hund und die Katze"] * 20, ["en"] * 20 + ["de"] * 20)
     df = spark.createDataFrame([(1, "the dog and cat"), (2, "und der Hund"), (3, "123"), (4, None)], "doc_id long, text string")
     assert {r.doc_id: r.lang_pred for r in language.predict(df, model).collect()} == {1: "en", 2: "de", 3: "und", 4: "und"}
+
+
+def test_language_sample_counts_whole_texts(spark):
+    df = spark.createDataFrame([(1, "a" * 5000 + "b" * 5000, "en"), (2, None, "en"), (3, "x", None)], "doc_id long, text string, lang string")
+    assert [sum(r.n) for r in language.sample_counts(df).collect()] == [10_000 + 9_999 + 9_998]

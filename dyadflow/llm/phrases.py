@@ -22,8 +22,8 @@ FLUSH = 8_000_000  # bytes of text counted at once
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
 
 
-def count_windows(texts: list[bytes]) -> tuple[pa.Array, pa.Array, pa.Array, np.ndarray]:
-    """The distinct windows of three words with their counts, in order; padding is an empty word."""
+def count_windows(texts: list[bytes]) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """The distinct windows of three words as (first two words, third word, count); padding is an empty word."""
     text = b"\n".join(texts).translate(FOLD).replace(b"\n", b" \n ")
     words = pc.split_pattern(pa.array([text], pa.large_binary()), b" ").flatten().dictionary_encode()
     names = words.dictionary.to_pylist()
@@ -41,7 +41,8 @@ def count_windows(texts: list[bytes]) -> tuple[pa.Array, pa.Array, pa.Array, np.
         windows, n = np.unique(pairs * size + third, return_counts=True)
         pairs = known[windows // size]
     words = pa.concat_arrays([pa.array([b""], pa.large_binary()), words.dictionary]).cast(pa.large_string()).cast(pa.string())
-    return *(words.take(pa.array(c)) for c in (pairs // size, pairs % size, windows % size)), n
+    first, second, third = (words.take(pa.array(c)) for c in (pairs // size, pairs % size, windows % size))
+    return pc.binary_join_element_wise(first, second, " "), third, n
 
 
 def _count(batches):
@@ -52,7 +53,7 @@ def _count(batches):
             *words, n = count_windows(texts)
             for i in range(0, len(n), 100_000):
                 part = [w.slice(i, 100_000) for w in words]
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part[0]), pa.string()), *part, pa.array(n[i:i + 100_000])], ["lang", "w1", "w2", "w3", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part[0]), pa.string()), *part, pa.array(n[i:i + 100_000])], ["lang", "lead", "w3", "n"])
 
     for b in batches:
         for lang, text in zip(b["lang"].to_pylist(), b["text"].cast(pa.binary())):
@@ -70,13 +71,14 @@ def phrase_counts(docs: DataFrame, group: str = "lang", least: int = 10) -> Data
     A row of size 0 counts all words of the group."""
     ship_package(docs.sparkSession)
     docs = docs.where(F.col("text").isNotNull()).select(F.coalesce(F.col(f"`{group}`").cast("string"), F.lit("und")).alias("lang"), "text")
-    seen = docs.mapInArrow(_count, "lang string, w1 string, w2 string, w3 string, n long").repartition("w1", "w2", "lang")
-    seen = seen.groupBy("w1", "w2", "lang", "w3").agg(F.sum("n").alias("n"))
+    seen = docs.mapInArrow(_count, "lang string, lead string, w3 string, n long").repartition("lead", "lang")
+    seen = seen.groupBy("lead", "lang", "w3").agg(F.sum("n").alias("n"))
     # Rare endings only matter to the sums of their prefixes, so they are merged before these are made.
-    pair = F.sum("n").over(Window.partitionBy("w1", "w2", "lang"))
-    seen = seen.withColumn("pair", pair).select("lang", "w1", F.when(F.col("pair") >= least, F.col("w2")).otherwise("").alias("w2"),
-                                                F.when(F.col("n") >= least, F.col("w3")).otherwise("").alias("w3"), "n")
-    seen = seen.groupBy("lang", "w1", "w2", "w3").agg(F.sum("n").alias("n"))
+    seen = seen.withColumn("pair", F.sum("n").over(Window.partitionBy("lead", "lang")))
+    lead = F.when(F.col("pair") >= least, F.col("lead")).otherwise(F.concat(F.substring_index("lead", " ", 1), F.lit(" ")))
+    seen = seen.select("lang", lead.alias("lead"), F.when(F.col("n") >= least, F.col("w3")).otherwise("").alias("w3"), "n")
+    seen = seen.groupBy("lang", "lead", "w3").agg(F.sum("n").alias("n"))
+    seen = seen.select("lang", F.substring_index("lead", " ", 1).alias("w1"), F.substring_index("lead", " ", -1).alias("w2"), "w3", "n")
     sums = seen.rollup("lang", "w1", "w2", "w3").agg(F.sum("n").alias("n"), F.grouping_id().alias("level"))
     sums = sums.withColumn("size", F.expr("CASE level WHEN 0 THEN 3 WHEN 1 THEN 2 WHEN 3 THEN 1 WHEN 7 THEN 0 END"))
     last = F.expr("CASE size WHEN 3 THEN w3 WHEN 2 THEN w2 WHEN 1 THEN w1 WHEN 0 THEN lang END")

@@ -1,8 +1,10 @@
 """Text operators against brute force, exact round trips and odd rows."""
 
 import os
+import random
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dyadflow.llm import bpe, chat, language, leaks, lines, near, pages, private, quality, repeats
@@ -77,13 +79,26 @@ def test_tree_encoding_equals_one_call():
     for text in ("The 'quick' brown  fox's\n\n été " * 40, "abcdefgh" * 200, "''s''re" * 100, "ü漢🙂" * 90, " " * 300, "<|endoftext|>a" * 40,
                  "a\u00a0\u3000 b\x00\x85\u200b ½ ٣ क्षि \U0001f468\u200d\U0001f469 e\u0301\r\n\t " * 30):
         ids = whole.encode(text, add_special_tokens=False).ids
-        assert bpe.encode(tok, text) == bpe.encode(tok, text, piece=37) == ids
+        assert bpe.encode(tok, text).tolist() == bpe.encode(tok, text, piece=37).tolist() == ids
         assert tok.decode(ids) == whole.decode(ids, skip_special_tokens=False) == text
 
 
+def test_text_without_spaces_is_joined_in_small_windows(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        model = f.read()
+    tok, rng, windows = bpe.load(model), random.Random(5), []
+    text = "".join(rng.choice("etaoinshrdlu汉字é") for _ in range(200_000))
+    whole = Tokenizer.from_str(model).encode(text, add_special_tokens=False).ids
+    placed = bpe._placed
+    monkeypatch.setattr(bpe, "_placed", lambda tok, ids, start: windows.append(len(ids)) or placed(tok, ids, start))
+    assert bpe.encode(tok, text, piece=20_000).tolist() == whole
+    pieces = 16
+    assert len(windows) >= 2 * pieces - 1 and max(windows[pieces:]) < 200
+
+
 def test_token_ids_are_kept_and_decode_to_the_text(docs):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokens = bpe.encode_texts(docs, file)
+    tokens = bpe.encode_texts(docs.withColumn("ids", F.lit("clashing")), file)
     assert tokens.columns == [*docs.columns, "ids"]
     whole = Tokenizer.from_file(file)
     for r in bpe.decode_ids(tokens, file).collect():

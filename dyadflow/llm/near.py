@@ -1,8 +1,15 @@
 """Near-duplicate groups by circulant MinHash, banding and exact Jaccard.
 
 Two mixing permutations make all signature values: the first scatters the
-shingles, the second is applied at circular shifts. Null and empty texts have no
-shingles and link to nothing."""
+shingles, the second is applied at circular shifts.
+
+Every bucket compares its texts with one centre. Texts that this leaves apart are told
+by how they differ from the centre: two similar texts that both differ much from it must
+differ in nearly the same shingles. So only texts that share one of their rarest
+differences are compared, and a large group of copies costs no comparison of all pairs.
+
+Null and empty texts have no shingles and link to nothing. Repeated rows get equal
+results, other columns are ignored, and an empty table gives an empty result."""
 
 from __future__ import annotations
 
@@ -67,16 +74,46 @@ def _sets(batches):
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "s"])
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _beside(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with the shingles of both as ``sa`` and ``sb``."""
+    return (pairs.join(sets.select(F.col("id").alias("b"), F.col("s").alias("sb")), "b")
+            .join(sets.select(F.col("id").alias("a"), F.col("s").alias("sa")), "a"))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose full shingle sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(_sets, "id long, s array<long>"), "sets")
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("s").alias("sa")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("s").alias("sb")), "b")
-            .select("a", "b", F.size(F.array_intersect("sa", "sb")).alias("i"), (F.size("sa") + F.size("sb")).alias("n")))
+    both = _beside(pairs, sets).select("a", "b", F.size(F.array_intersect("sa", "sb")).alias("i"), (F.size("sa") + F.size("sb")).alias("n"))
     return both.where(100 * F.col("i") >= percent * (F.col("n") - F.col("i"))).select("a", "b")
 
 
+def _apart(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups that may be similar, out of ``members`` (a, b, root) with centre ``a``.
+
+    Texts x and y with the differences D(x) and D(y) from their centre are similar only if these
+    share (e(x) + e(y)) / 2 elements, where e(x) = |D(x)| - r |x| and r = (100 - percent) / (100 + percent).
+    Then they also share one of the rarest |D(x)| - (e(x) + e(y)) / 2 + 1. As e(y) is only known
+    by class, each text lists these elements once for every class that can hold a partner."""
+    r = (100 - percent) / (100 + percent)
+    differ = _beside(members, sets).select(
+        "a", "b", "root", F.concat(F.array_except("sa", "sb"), F.array_except("sb", "sa")).alias("d"), F.size("sb").alias("n"), F.greatest(F.lit(3.0), r * F.size("sa") / 2).alias("width"))
+    differ = materialize(differ.dropDuplicates(["a", "b"]), "differences")
+    each = differ.select("a", "b", F.explode("d").alias("s"))
+    common = each.groupBy("a", "s").agg(F.count("*").alias("df")).where("df > 1")
+    rare = each.join(common, ["a", "s"]).groupBy("a", "b").agg(F.sort_array(F.collect_list(F.struct("df", "s"))).alias("shared"))
+    x = differ.join(rare, ["a", "b"]).withColumn("e", F.size("d") - r * F.col("n"))
+    reach = F.sequence(F.floor((F.col("e") - 2 * r * F.col("n") * 100 / percent) / F.col("width")), F.floor((F.col("e") + 2 * r * F.col("n")) / F.col("width")))
+    x = x.withColumn("own", F.floor(F.col("e") / F.col("width"))).withColumn("other", F.explode(reach))
+    least = F.greatest(F.lit(1), F.ceil((F.col("e") + F.col("width") * F.col("other")) / 2 - 1e-6))
+    # Differences of one text only come first in the order, but cannot be shared.
+    take = F.size("shared") - least + 1
+    listed = x.withColumn("take", take).where("take > 0").select(
+        "a", "b", "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), F.explode(F.expr("slice(shared.s, 1, int(take))")).alias("s"))
+    listed = materialize(listed, "rarest")
+    left, right = listed.alias("x"), listed.alias("y")
+    met = left.join(right, [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("a", "s", "low", "high")] + [F.col("x.b") < F.col("y.b"), F.col("x.root") != F.col("y.root")])
+    return met.select(F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(id, root): the smallest id reachable, by neighbour minima and pointer jumps."""
     both = materialize(edges.union(edges.select("b", "a")).distinct(), "edges")
@@ -92,24 +129,25 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for every row of ``docs``.
-
-    Each bucket first compares its members with one centre; only members that are
-    still in different components are then compared with each other."""
+    """doc_id, n_shingles, component_id and kept for every row of ``docs``."""
     ship_package(docs.sparkSession)
     sk = materialize(docs.select("doc_id", "text").mapInArrow(_sketch, "doc_id long, copy binary, n_shingles long, bands array<long>"), "sketch")
     reps = sk.where("n_shingles > 0").groupBy("copy").agg(F.min("doc_id").alias("rep"), F.min_by("bands", "doc_id").alias("bands"))
     slots = reps.select("rep", F.posexplode("bands").alias("band", "key"))
-    hot = slots.groupBy("band", "key").agg(F.min("rep").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = materialize(slots.join(hot, ["band", "key"]), "members")
-    links = materialize(_confirmed(members.where("a < rep").select("a", F.col("rep").alias("b")).distinct(), docs, percent), "links")
+    sizes = slots.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
+    members = materialize(slots.join(sizes, ["band", "key"]), "members")
+    # The text with the most neighbours is the centre of its buckets.
+    weight = members.groupBy("rep").agg(F.sum("n").alias("weight"))
+    centre = members.join(weight, "rep").groupBy("band", "key").agg(F.max(F.struct("weight", (-F.col("rep")).alias("id"))).alias("c"))
+    members = materialize(members.join(centre, ["band", "key"]).select("band", "key", "rep", (-F.col("c.id")).alias("a")), "members")
+    ids = members.select(F.col("rep").alias("doc_id")).distinct()
+    sets = materialize(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(_sets, "id long, s array<long>"), "sets")
+    links = materialize(_confirmed(members.where("a != rep").select("a", F.col("rep").alias("b")).distinct(), sets, percent), "links")
     root = components(links)
-    placed = members.join(root, members.rep == root.id, "left").select("band", "key", "rep", F.coalesce("root", "rep").alias("root"))
+    placed = members.join(root, members.rep == root.id, "left").select("band", "key", "a", "rep", F.coalesce("root", "rep").alias("root"))
     open_ = placed.groupBy("band", "key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("band", "key")
-    rest = materialize(placed.join(open_, ["band", "key"]), "open")
-    other = rest.select("band", "key", F.col("rep").alias("b"), F.col("root").alias("root_b"))
-    pairs = rest.join(other, ["band", "key"]).where("root < root_b").select(F.least("rep", "b").alias("a"), F.greatest("rep", "b").alias("b")).distinct()
-    links = links.union(_confirmed(materialize(pairs.join(links, ["a", "b"], "left_anti"), "pairs"), docs, percent))
+    rest = placed.join(open_, ["band", "key"]).where("a != rep").select("a", F.col("rep").alias("b"), "root").distinct()
+    links = links.union(_confirmed(materialize(_apart(rest, sets, percent), "pairs"), sets, percent))
     root = components(links)
     named = reps.select(F.col("copy").alias("c"), "rep").join(root, F.col("rep") == root.id, "left").select("c", F.coalesce("root", "rep").alias("root"))
     out = sk.join(named, (sk["copy"] == named.c) & (sk.n_shingles > 0), "left")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from dyadflow import settings
 from dyadflow.operators import cleaning
 from dyadflow.plans import features as FJ
-from dyadflow.session import fresh_path, materialize
+from dyadflow.session import broadcast_if_small, fresh_path, materialize
 from dyadflow.sources import archives as A
 from dyadflow.sources import manifest as M
 from dyadflow.sources.store import commit_next, new_version_id, read_table_at, try_read, write_new
@@ -38,10 +38,12 @@ def _selected(spark: SparkSession, data_dir: str, as_of, days_back) -> DataFrame
 
 
 def _archives_named(spark: SparkSession, data_dir: str, names: DataFrame) -> DataFrame:
-    """Archives whose basename is among ``names.file_name`` (a semi join, so
-    unselected archives are never expanded)."""
+    """Archives whose basename is among ``names.file_name``.
+
+    The feed has 96 files a day, so the names of decades fit a broadcast (its size is
+    checked); the archives' contents then stay where they are read."""
     arch = read_table(spark, data_dir, "feed_archives").withColumn("file_name", M.basename("path"))
-    return arch.join(names.select("file_name").distinct(), "file_name", "left_semi")
+    return arch.join(broadcast_if_small(names.select("file_name").distinct()), "file_name", "left_semi")
 
 
 def keep_watched_window(lines: DataFrame, cutoff: str,

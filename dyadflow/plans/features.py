@@ -34,8 +34,8 @@ def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_events_of(raw: DataFrame, as_of: dt.date = settings.DEFAULT_AS_OF,
-                    days_back: int = settings.DAYS_BACK) -> DataFrame:
-    return cleaning.clean_events(raw, settings.cutoff_text(as_of, days_back))
+                    days_back: int = settings.DAYS_BACK, codes=settings.WATCHED_CODES) -> DataFrame:
+    return cleaning.clean_events(raw, settings.cutoff_text(as_of, days_back), codes)
 
 
 def rollup_of(raw: DataFrame, **kw) -> DataFrame:
@@ -200,28 +200,38 @@ def write_feature_table(features: DataFrame, root: str) -> str:
     return commit_next(features.repartitionByRange(n, "event_date").sortWithinPartitions("event_date", "pair_id"), root)
 
 
-def build_feature_table(spark: SparkSession, data_dir: str, table_path: str | None = None, **kw) -> DataFrame:
-    """The daily per-pair feature and escalation-label table.
-
-    Stores the table in day order (under the shared folder unless
-    ``table_path`` is given), logs alpha, v_critical and the base rate, and
-    returns the stored table."""
-    windowed = materialize(windows.feature_columns(global_panel_of(raw_events(spark, data_dir), **kw)))
+def labelled_features_of(raw: DataFrame, what: str = "feature table", codes=settings.WATCHED_CODES, **kw) -> DataFrame:
+    """The feature and label table of ``raw``, its thresholds logged under the name ``what``."""
+    rollup = materialize(panel.daily_rollup(clean_events_of(raw, codes=codes, **kw)))
+    windowed = materialize(windows.feature_columns(panel.dense_panel_global(rollup)))
     t = labels.thresholds(windowed).first()
-    log.info("alpha %.6f, critical weekly volume %.6f, last day %s", t["alpha"] or 0.0,
+    log.info("%s: alpha %.6f, critical weekly volume %.6f, last day %s", what, t["alpha"] or 0.0,
              t["v_critical"] or 0.0, t["last_date"])
     # The three scalars are already on the driver for the report, so they
     # enter the labelling pass as literals instead of a second global pass.
-    frozen = spark.createDataFrame([(t["alpha"], t["v_critical"], t["last_date"], t["mask_from"])],
-                                   "alpha double, v_critical double, last_date date, mask_from date")
-    table = labels.escalation_frame(windowed, frozen).select(*FEATURE_COLUMNS)
-    path = write_feature_table(table, table_path or fresh_path(spark, "feature_table"))
-    stored = spark.read.schema(table.schema).parquet(path)
+    frozen = raw.sparkSession.createDataFrame([(t["alpha"], t["v_critical"], t["last_date"], t["mask_from"])],
+                                              "alpha double, v_critical double, last_date date, mask_from date")
+    return labels.escalation_frame(windowed, frozen).select(*FEATURE_COLUMNS)
+
+
+def store_features(table: DataFrame, root: str) -> DataFrame:
+    """Make ``table`` the current feature table at ``root``, log its base rate and read it back."""
+    stored = table.sparkSession.read.schema(table.schema).parquet(write_feature_table(table, root))
     rate = labels.base_rate(stored).first()
     log.info("labelled rows %s, escalation base rate %s%%", rate["labelled_rows"], rate["base_rate_pct"])
     return stored
 
 
+def build_feature_table(spark: SparkSession, data_dir: str, table_path: str | None = None, **kw) -> DataFrame:
+    """The daily per-pair feature and escalation-label table.
+
+    Stores the table in day order (under the shared folder unless
+    ``table_path`` is given), logs alpha, v_critical and the base rate, and
+    returns the stored table."""
+    table = labelled_features_of(raw_events(spark, data_dir), **kw)
+    return store_features(table, table_path or fresh_path(spark, "feature_table"))
+
+
 def base_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.base_rate(escalation_labels(spark, data_dir))
 

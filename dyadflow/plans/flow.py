@@ -20,6 +20,7 @@ from dyadflow.plans import features as FJ
 from dyadflow.plans import training
 from dyadflow.session import fresh_path, materialize
 from dyadflow.sources.bundle import gbt_tree_nodes, load_bundle
+from dyadflow.sources.store import FEATURE_TABLE_SCHEMA, read_version
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +41,7 @@ def end_to_end_early_warning(spark: SparkSession, data_dir: str, work_root: str
     model = trees.load_tree_model(
         gbt_tree_nodes(spark, bundle_path),
         spark.createDataFrame(list(enumerate(bundle.features)), "feature_index int, feature string"))
-    features = spark.read.parquet(os.path.join(root, "training", "features"))
+    features = read_version(spark, os.path.join(root, "training", "features"), FEATURE_TABLE_SCHEMA)
     snapshot = report.latest_snapshot(features)
     if snapshot.isEmpty():
         raise RuntimeError("no feature rows on the last day to score")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from dyadflow import settings
 from dyadflow.operators import model as M
 from dyadflow.operators import summaries, validation
 from dyadflow.plans import features as FJ
-from dyadflow.session import fresh_path, materialize
+from dyadflow.session import fresh_path, materialize, side_by_side
 from dyadflow.sources.bundle import Bundle, load_bundle, save_bundle
 from dyadflow.sources.store import commit_next, new_version_id, read_version
 
@@ -76,10 +77,9 @@ def cross_validate(rows: DataFrame, k: int = settings.N_FOLDS, stats_scope: str
     spark = rows.sparkSession
     tagged, folds = validation.row_folds(rows, k)
     tagged = materialize(tagged)
-    bounds = {r["fold"]: (r["train_rows"], r["test_rows"]) for r in folds.collect()}
-    reports = []
-    for fold in range(1, k + 1):
-        train_n, test_n = bounds[fold]
+
+    def validate(bounds) -> tuple:
+        fold, train_n, test_n = bounds
         train, test = fold_sets(tagged, fold, train_n, stats_scope)
         positives = test.agg(F.coalesce(F.sum("label"), F.lit(0))).first()[0]
         auc = None
@@ -87,7 +87,9 @@ def cross_validate(rows: DataFrame, k: int = settings.N_FOLDS, stats_scope: str
             model = M.fit(train, **fit_kw)
             scored = M.predict(model, test).withColumn("fold", F.lit(fold))
             auc = validation.roc_auc(scored).first()["auc"]
-        reports.append((fold, int(train_n), int(test_n), int(positives), auc))
+        return fold, int(train_n), int(test_n), int(positives), auc
+
+    reports = side_by_side(spark, validate, folds.select("fold", "train_rows", "test_rows").orderBy("fold").collect())
     report = spark.createDataFrame(reports, FOLD_SCHEMA)
     aucs = [r[4] for r in reports if r[4] is not None]
     log.info("mean fold ROC AUC: %s", sum(aucs) / len(aucs) if aucs else None)
@@ -117,13 +119,20 @@ def train_risk_model(spark: SparkSession, data_dir: str, work_root: str | None =
     balance = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     log.info("class balance of labelled rows: %s", balance)
     report = materialize(cross_validate(rows, k, "all", **fit_kw))
-    model = M.fit(rows, **fit_kw)
-    bundle = Bundle(model, list(settings.MODEL_FEATURES), summaries.pair_stats(features))
-    path = save_bundle(spark, bundle, os.path.join(root, "bundle", new_version_id()))
-    commit_next(spark.createDataFrame([(path,)], "path string"), os.path.join(root, "current_bundle"))
+    publish_bundle(M.fit(rows, **fit_kw), features, root)
     return report
 
 
+def publish_bundle(model: PipelineModel, features: DataFrame, work_root: str) -> str:
+    """Save the model, its feature order and the pair statistics of ``features``
+    together, and make them the current bundle of ``work_root``."""
+    spark = features.sparkSession
+    bundle = Bundle(model, list(settings.MODEL_FEATURES), summaries.pair_stats(features))
+    path = save_bundle(spark, bundle, os.path.join(work_root, "bundle", new_version_id()))
+    commit_next(spark.createDataFrame([(path,)], "path string"), os.path.join(work_root, "current_bundle"))
+    return path
+
+
 def current_bundle(spark: SparkSession, work_root: str) -> str:
     """Folder of the newest bundle that :func:`train_risk_model` saved there."""
     saved = read_version(spark, os.path.join(work_root, "current_bundle"), "path string")
@@ -137,3 +146,38 @@ def score_with_bundle(spark: SparkSession, bundle_path: str, rows: DataFrame) ->
     b = load_bundle(spark, bundle_path)
     with_stats = summaries.attach_pair_stats(rows.drop("pair_freq", "pair_rate"), b.pair_stats)
     return M.predict(b.model, with_stats, b.features)
+
+
+def date_fold_sets(features: DataFrame, k: int = settings.N_FOLDS, gap: int = settings.HORIZON) -> list[tuple[int, DataFrame, DataFrame]]:
+    """(fold, training rows, test rows) of folds cut on whole days, ``gap`` days apart.
+
+    The pair statistics of both come from the training rows alone."""
+    tagged, folds = validation.date_folds(features.filter(F.col("label").isNotNull()), k, gap)
+    tagged = materialize(tagged)
+    sets = []
+    for r in folds.orderBy("fold").collect():
+        train = tagged.filter(F.col("date_no") < F.lit(r["train_end"]))
+        stats = summaries.pair_stats(train)
+        sets.append((r["fold"], *(summaries.attach_pair_stats(d, stats) for d in (train, tagged.filter(F.col("fold") == r["fold"])))))
+    return sets
+
+
+def out_of_fold_scores(features: DataFrame, k: int = settings.N_FOLDS, gap: int = settings.HORIZON, **fit_kw) -> DataFrame:
+    """Every test row scored once, by a model that saw only days before it.
+
+    A fold whose training rows hold one class is left out with its test rows."""
+    spark = features.sparkSession
+    columns = "event_date date, pair_id string, label int, fold int, probability double"
+
+    def run(fold_set) -> DataFrame | None:
+        fold, train, test = fold_set
+        if _classes(train) < 2:
+            log.warning("fold %s is left out: its training rows hold one class", fold)
+            return None
+        scored = M.predict(M.fit(train, **fit_kw), test)
+        return materialize(scored.select("event_date", "pair_id", F.col("label").cast("int"), F.lit(fold).cast("int").alias("fold"), "probability"), "fold_scores")
+
+    scores = spark.createDataFrame([], columns)
+    for part in side_by_side(spark, run, date_fold_sets(features, k, gap)):
+        scores = scores if part is None else scores.unionByName(part)
+    return scores

@@ -13,7 +13,10 @@ import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
@@ -59,6 +62,15 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def side_by_side(spark: SparkSession, work: Callable, items: Iterable, at_once: int = 4) -> list:
+    """``[work(item) for item in items]`` with up to ``at_once`` calls at a time, for
+    independent Spark jobs that are each too small to fill the cluster."""
+    with ThreadPoolExecutor(at_once) as pool:
+        # Each call gets its own copy of the session's job properties.
+        calls = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [c.result() for c in calls]
+
+
 _SHIPPED: set[str] = set()
 
 

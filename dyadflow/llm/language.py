@@ -2,9 +2,13 @@
 
 A linear softmax over mean n-gram embeddings is trained by stochastic gradient
 descent in numpy on a bounded sample of rows. Spark tasks count the n-grams of their
-whole texts, so a row has a bounded size however long its text is. Texts without a letter, null ones included,
-are ``und`` with score 0. Scores are softened by a temperature fitted on rows held
-back from training; a caller may reject low ones."""
+whole texts, so a row has a bounded size however long its text is. Scores are softened by
+a temperature fitted on rows held back from training. These also set the score below which
+a prediction is not accepted: one in a hundred right ones scores lower.
+
+Texts without a letter, null ones included, are ``und`` with score 0, and so is every text
+if no row has a label. Repeated rows get equal predictions, other columns are ignored, and
+an empty table gives an empty result."""
 
 from __future__ import annotations
 
@@ -38,7 +42,7 @@ def train(texts: list[str], langs: list[str], **settings):
 
 
 def train_on_counts(counts: list[tuple[np.ndarray, np.ndarray]], langs: list[str], epochs: int = 5, rate: float = 0.5, seed: int = 1):
-    """(sorted languages, scores per bucket and language, temperature)."""
+    """(sorted languages, scores per bucket and language, temperature, lowest accepted score)."""
     names = sorted(set(langs))
     rng = np.random.default_rng(seed)
     emb, out = rng.normal(0, 0.1, (BUCKETS, DIMS)), np.zeros((DIMS, len(names)))
@@ -58,24 +62,32 @@ def train_on_counts(counts: list[tuple[np.ndarray, np.ndarray]], langs: list[str
             emb[ids] -= rate * 50 * share[:, None] * grad
     table = emb @ out
 
-    def loss(temp):
+    right = [k for *_, k in held]
+
+    def chances(temp):
         z = np.array([(n / n.sum()) @ table[ids] for ids, n, _ in held]) / temp
-        z -= z.max(axis=1, keepdims=True)
-        return -np.mean(z[np.arange(len(held)), [k for *_, k in held]] - np.log(np.exp(z).sum(axis=1)))
-    return names, table, min((0.25, 0.5, 1.0, 2.0, 4.0), key=loss) if held else 1.0
+        p = np.exp(z - z.max(axis=1, keepdims=True))
+        return p / p.sum(axis=1, keepdims=True)
+
+    if not held:
+        return names, table, 1.0, 0.0
+    temp = min((0.25, 0.5, 1.0, 2.0, 4.0), key=lambda t: -np.mean(np.log(chances(t)[np.arange(len(held)), right] + 1e-300)))
+    p = chances(temp)
+    sure = p.max(axis=1)[p.argmax(axis=1) == right]
+    return names, table, temp, float(np.quantile(sure, 0.01)) if len(sure) else 0.0
 
 
-def predict(docs: DataFrame, model, reject_below: float = 0.0) -> DataFrame:
-    """(doc_id, lang_pred, score) for every row."""
+def predict(docs: DataFrame, model) -> DataFrame:
+    """(doc_id, lang_pred, score, accepted) for every row."""
     ship_package(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        names, table, temp = model.value
+        names, table, temp, lowest = model.value
         for b in batches:
             lang, score = [], []
             for t in b.column(1).to_pylist():
-                if not t or not any(map(str.isalpha, t)):
+                if not names or not t or not any(map(str.isalpha, t)):
                     lang.append("und")
                     score.append(0.0)
                     continue
@@ -83,11 +95,13 @@ def predict(docs: DataFrame, model, reject_below: float = 0.0) -> DataFrame:
                 z = (n @ table) / n.sum() / temp
                 p = np.exp(z - z.max())
                 p /= p.sum()
-                lang.append(names[p.argmax()] if p.max() >= reject_below else "und")
+                lang.append(names[p.argmax()])
                 score.append(float(p.max()))
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(lang, pa.string()), pa.array(score, pa.float64())], ["doc_id", "lang_pred", "score"])
+            accepted = [k != "und" and p >= lowest for k, p in zip(lang, score)]
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(accepted, pa.bool_())],
+                                             ["doc_id", "lang_pred", "score", "accepted"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double, accepted boolean")
 
 
 def sample_counts(docs: DataFrame, size: int = SAMPLE) -> DataFrame:
@@ -100,8 +114,10 @@ def sample_counts(docs: DataFrame, size: int = SAMPLE) -> DataFrame:
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array([i.astype(np.int32) for i, _ in found], pa.list_(pa.int32())),
                                               pa.array([n.astype(np.int32) for _, n in found], pa.list_(pa.int32()))], ["lang", "ids", "n"])
 
-    rows = docs.where(F.col("lang").isNotNull() & (F.col("text") != "")).select("lang", "text", F.xxhash64("doc_id").alias("o"))
-    return rows.orderBy("o").limit(size).select("lang", "text").mapInArrow(run, "lang string, ids array<int>, n array<int>")
+    rows = docs.where(F.col("lang").isNotNull() & (F.col("text") != "")).select("doc_id", "lang", "text")
+    # The rows are picked by their ids alone; only then are their texts read. At most ``size`` ids are broadcast.
+    picked = rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    return rows.join(F.broadcast(picked), "doc_id", "left_semi").select("lang", "text").mapInArrow(run, "lang string, ids array<int>, n array<int>")
 
 
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,4 +128,4 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = sample_counts(docs.where(~held)).toArrow()
     counts = [(i.values.to_numpy(), n.values.to_numpy()) for i, n in zip(rows["ids"], rows["n"])]
     model = train_on_counts(counts, rows["lang"].to_pylist())
-    return predict(docs, model).withColumn("held_out", held).select("doc_id", "held_out", "lang_pred", "score")
+    return predict(docs, model).withColumn("held_out", held).select("doc_id", "held_out", "lang_pred", "score", "accepted")

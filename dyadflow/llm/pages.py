@@ -5,8 +5,11 @@ text-to-tag ratio, taken as a logarithm so that one long paragraph does not outw
 short ones. The ratios are smoothed with a Gaussian, and lines above a share of their
 mean form the content regions. Text in links counts against a line, and a place inside
 the page's marked article counts for it. Parts that are never article text (menus,
-footers, forms, adverts, notices, comments) are skipped while parsing. A null or empty
-page gives an empty text."""
+footers, forms, adverts, notices, comments) are skipped while parsing. Elements whose end
+tags may be left out end where browsers end them.
+
+A null or empty page gives an empty text. Repeated rows get equal texts, other columns are
+dropped, and an empty table gives an empty result."""
 
 from __future__ import annotations
 
@@ -19,9 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dyadflow.session import ship_package
 
-BLOCKS = frozenset("p div h1 h2 h3 h4 h5 h6 li ul ol dl dt dd table tr td th article section main blockquote pre br hr figure figcaption body title".split())
+BLOCKS = frozenset("p div h1 h2 h3 h4 h5 h6 li ul ol dl dt dd table tr td th article section main blockquote pre hr figure figcaption body title".split())
 SKIPPED = frozenset("script style nav header footer aside form noscript template button select textarea iframe svg title head".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that a start tag ends, and those beyond which it does not look for them.
+ENDS = {tag: ({"p"}, {"table", "td", "th", "button"}) for tag in BLOCKS - {"td", "th", "tr", "body", "title", "br"} | {"nav", "header", "footer", "aside", "form"}}
+ENDS |= {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
+         "tr": ({"tr"}, {"table"}), "tbody": ({"thead", "tbody", "tr"}, {"table"}), "option": ({"option"}, {"select"})}
+IN_HEAD = frozenset("html head title meta link base script style noscript template".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 CHROME = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo|banner|cookies?|consent|notice|comments?|sidebar|menu|nav\w*|breadcrumbs?|footer|header|related|share|social|newsletter|popup|modal)(?:$|[\s_-])", re.I)
 
@@ -40,9 +48,29 @@ class Lines(HTMLParser):
             self.lines.append((text, self.tags, self.article > 0, self.linked / sum(len("".join(t.split())) for t in self.text)))
         self.text, self.tags, self.linked = [], 0, 0
 
+    def end_open(self, tags, stop=frozenset()):
+        """End the outermost open element of ``tags`` that lies within ``stop``, and all inside it."""
+        at = None
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] in tags:
+                at = i
+            elif self.open[i][0] in stop:
+                break
+        if at is not None:
+            self.flush()
+            self.close_from(at)
+
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self.end_open({"head"})
+        if tag in ENDS:
+            self.end_open(*ENDS[tag])
+            self.end_open({"p"}, {"table", "td", "th", "button"})
         if tag in BLOCKS:
             self.flush()
+        if tag == "br":
+            self.handle_data(" ")
+            return
         self.tags += 1
         if tag in VOID:
             return
@@ -64,15 +92,17 @@ class Lines(HTMLParser):
         if tag in BLOCKS:
             self.flush()
         self.tags += 1
-        if any(t == tag for t, *_ in self.open):
-            while self.open:
-                t, off, link = self.open.pop()
-                self.off -= off
-                self.link -= link
-                self.heading -= t in HEADINGS
-                self.article -= t in ("article", "main")
-                if t == tag:
-                    break
+        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
+        if at is not None:
+            self.close_from(at)
+
+    def close_from(self, at: int):
+        while len(self.open) > at:
+            t, off, link = self.open.pop()
+            self.off -= off
+            self.link -= link
+            self.heading -= t in HEADINGS
+            self.article -= t in ("article", "main")
 
     def handle_data(self, data):
         if not self.off:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from dyadflow.session import materialize, ship_package
 
 FLUSH = 8_000_000  # bytes of text counted at once
+PACKED = 2 ** 21  # so many different words, and three of them fit one 64-bit number
 # Lower-case A-Z; punctuation and line ends all become a line feed, which ends a piece.
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
 
@@ -33,7 +34,7 @@ def count_windows(texts: list[bytes]) -> tuple[pa.Array, pa.Array, np.ndarray]:
     first, second, third = code[:-2], code[1:-1], np.where(code[1:-1] > 0, code[2:], 0)
     size, lead = len(names) + 1, first > 0
     pairs, third = (first * size + second)[lead], third[lead]
-    if size < 2 ** 21:
+    if size < PACKED:
         windows, n = np.unique(pairs * size + third, return_counts=True)
         pairs = windows // size
     else:  # too many different words for one number

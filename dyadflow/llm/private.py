@@ -2,18 +2,23 @@
 
 A keyed permutation of the digits or letters of each entity gives its surrogate,
 so equal entities get equal surrogates everywhere and different ones stay distinct
-without a shared table. Characters stay in their own script. A surrogate that the
-same text already holds is permuted again.
+without a shared table. Characters stay in their own script. A value that would stand
+for itself is permuted by another key, unless its text already uses that surrogate.
 
 A person is found by a title, by words such as "my name is", or by a common given
 name before another capitalised word. All words of the name are then replaced
-wherever the text repeats them. Null texts stay null."""
+wherever the text repeats them. Only given names follow the gender; a surname has the
+same surrogate after every title.
+
+Null texts stay null. Repeated rows are replaced alike, other columns are dropped, and an
+empty table gives an empty result."""
 
 from __future__ import annotations
 
 import hashlib
 import hmac
 import re
+import secrets
 import unicodedata
 from functools import lru_cache
 
@@ -60,6 +65,9 @@ ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUV
              "àáâãäåçèéêëìíîïñòóôõöùúûüý", "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜÝ",
              "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ", "αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ")
 RETRIES = 50
+KEY_SETTING = "spark.dyadflow.surrogate.key"
+# Second-level names that belong to a country's public ending, as in co.uk.
+PUBLIC = frozenset("ac co com edu gov net org".split())
 
 
 @lru_cache(maxsize=4096)
@@ -97,7 +105,9 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     key += kind.encode()
     if kind == "email":
         user, host = value.rsplit("@", 1)
-        return f"{_permute(user, key)}@{_permute(host.split('.')[0], key)}.{host.split('.', 1)[1]}"
+        labels = host.split(".")
+        own = max(1, len(labels) - (2 if len(labels[-1]) == 2 and labels[-2] in PUBLIC else 1))
+        return f"{_permute(user, key)}@{'.'.join([_permute(x, key) for x in labels[:own]] + labels[own:])}"
     if kind == "ip":
         n = int.from_bytes(bytes(int(x) % 256 for x in value.split(".")), "big")
         for turn in range(4):
@@ -121,26 +131,27 @@ def _name(word: str, gender: str, key: bytes) -> str:
     return pool[n % len(pool)] + _permute(word.lower(), key)
 
 
-def _unused(make, value: str, text: str, key: bytes) -> str:
-    """A surrogate that ``text`` does not hold yet."""
-    new = make(value)
-    for _ in range(RETRIES):
-        if new not in text:
+def _unused(make, value: str, key: bytes, used: dict[str, str]) -> str:
+    """The surrogate of ``value``; ``used`` holds what the text's surrogates stand for."""
+    for turn in range(RETRIES):
+        new = make(value, key + b"again" * turn)
+        if new != value and used.setdefault(new, value) == value:
             return new
-        new = make(new)
     # Nothing to permute, or too few values: a digest is new for certain.
     code = hmac.new(key, value.encode(), hashlib.sha256).hexdigest()
     return f"{code[:12]}@{code[12:24]}.example" if "@" in value else code[:24]
 
 
-def _people(text: str, key: bytes) -> dict[str, str]:
+def _people(text: str, key: bytes, used: dict[str, str]) -> dict[str, str]:
     """A surrogate for every word of every name in the text."""
     found = {}
 
     def add(name, gender):
-        for word in WORD.findall(name):
+        words = WORD.findall(name)
+        for i, word in enumerate(words):
             if word not in found and word not in TITLES[""]:
-                found[word] = _unused(lambda w: _name(w, gender, key), word, text, key)
+                given = gender if i == 0 < len(words) - 1 else GENDER.get(word, "")
+                found[word] = _unused(lambda w, k: _name(w, given, k), word, key, used)
                 found.setdefault(word.upper(), found[word].upper())
 
     for m in TITLED.finditer(text):
@@ -158,12 +169,13 @@ def replace_private(text: str | None, key: bytes) -> tuple[str | None, int]:
     """The text with surrogates, and the number of entities replaced."""
     if not text:
         return text, 0
-    count, people = 0, _people(text, key)
+    count, used = 0, {}
+    people = _people(text, key, used)
 
     def swap(m):
         nonlocal count
         count += 1
-        return _unused(lambda v: surrogate(m.lastgroup, v, key), m[0], text, key)
+        return _unused(lambda v, k: surrogate(m.lastgroup, v, k), m[0], key, used)
 
     def rename(m):
         nonlocal count
@@ -197,6 +209,10 @@ def replace_in_documents(docs: DataFrame, key: bytes) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, text string, n_entities long")
 
 
-def private_report(spark: SparkSession, data_dir: str, key: bytes = b"change-this-key") -> DataFrame:
-    """Every document with its personal data replaced."""
-    return replace_in_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), key)
+def private_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data replaced.
+
+    The secret key comes from the setting ``spark.dyadflow.surrogate.key``. Without it a random
+    one is drawn, and surrogates agree only within this run."""
+    key = spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+    return replace_in_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), key.encode())

@@ -146,6 +146,35 @@ def test_surrogates_keep_the_script_and_always_end():
     assert not any(c.isascii() and c.isalpha() for c in private.replace_private("почта@почта.рф", b"k")[0])
 
 
+def test_texts_that_hold_their_own_surrogates_stay_distinct():
+    # Made-up contact details.
+    for value in ("+1 (212) 555-0100", "10.20.30.40", "anna@mail.anna-roe.example"):
+        twin = private.replace_private(value, b"k")[0]
+        a, b = private.replace_private(f"{value} ; {twin}", b"k")[0].split(" ; ")
+        assert a == twin != b != value
+
+
+def test_whole_mail_domains_and_surnames_are_consistent():
+    # Made-up people.
+    out = private.replace_private("info@mail.anna-roe.example", b"k")[0]
+    assert "anna" not in out and "mail" not in out and out.endswith(".example")
+    assert private.replace_private("x@roe.co.uk", b"k")[0].endswith(".co.uk")
+    names = [private.replace_private(f"{t} Smith", b"k")[0].split()[-1] for t in ("Dr.", "Mr.", "Mrs.", "Mr. John")]
+    assert len(set(names)) == 1 and names[0] != "Smith"
+
+
+def test_end_tags_may_be_left_out():
+    text = "The harbour was quiet in the morning and the boats lay still. " * 3
+    full = f"<html><head><title>T</title></head><body><p class='ad'>buy</p><p>{text}</p><ul><li>{text}</li><li>{text}</li></ul><p>{text}<br>end</p></body></html>"
+    want = "\n".join([text.strip()] * 3 + [f"{text}end"])
+    assert pages.main_text(full) == want
+    for tags in (["</head>"], ["</p>"], ["</li>"], ["</head>", "</p>", "</li>", "</body>", "</html>"]):
+        short = full
+        for tag in tags:
+            short = short.replace(tag, "")
+        assert pages.main_text(short) == want
+
+
 def test_page_text():
     html = "<title>T</title><nav>menu</nav><article><h1>A &amp; B</h1><p>One\n two<div class='comments'>no</div></article><footer>f</footer>"
     assert pages.main_text(html) == "A & B\nOne two" and pages.main_text(None) == ""
@@ -165,6 +194,18 @@ def test_language_of_unseen_text(spark):
     assert {r.doc_id: r.lang_pred for r in language.predict(df, model).collect()} == {1: "en", 2: "de", 3: "und", 4: "und"}
 
 
+def test_without_labels_every_language_is_undetermined(spark):
+    df = spark.createDataFrame([(1, "the dog"), (2, None)], "doc_id long, text string")
+    assert [tuple(r) for r in language.predict(df, language.train([], [])).collect()] == [(1, "und", 0.0, False), (2, "und", 0.0, False)]
+
+
+def test_low_scores_are_not_accepted(spark):
+    english, german = "the cat and the dog went home with the bird", "der Hund und die Katze gehen mit dem Vogel nach Haus"
+    model = language.train([english] * 40 + [german] * 40, ["en"] * 40 + ["de"] * 40)
+    df = spark.createDataFrame([(1, english), (2, "ξψω"), (3, german)], "doc_id long, text string")
+    assert {r.doc_id: r.accepted for r in language.predict(df, model).collect()} == {1: True, 2: False, 3: True}
+
+
 def test_language_sample_counts_whole_texts(spark):
     df = spark.createDataFrame([(1, "a" * 5000 + "b" * 5000, "en"), (2, None, "en"), (3, "x", None)], "doc_id long, text string, lang string")
     assert [sum(r.n) for r in language.sample_counts(df).collect()] == [10_000 + 9_999 + 9_998]

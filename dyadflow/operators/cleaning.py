@@ -75,9 +75,9 @@ def drop_self_pairs(df: DataFrame, a1: str = "actor1_code", a2: str = "actor2_co
     return df.filter(F.col(a1) != F.col(a2))
 
 
-def typed_events(df: DataFrame) -> DataFrame:
-    """Project filtered raw rows to the typed event schema; unparseable
-    measures become 0.0 and still count in means."""
+def typed_events(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """Project filtered raw rows to the typed event schema, plus the columns
+    ``keep``; unparseable measures become 0.0 and still count in means."""
     return df.select(
         F.col("global_event_id").cast("bigint").alias("global_event_id"),
         "event_date",
@@ -87,6 +87,7 @@ def typed_events(df: DataFrame) -> DataFrame:
         lenient_double("goldstein").alias("goldstein"),
         lenient_double("num_mentions").alias("mentions"),
         lenient_double("avg_tone").alias("tone"),
+        *keep,
     )
 
 

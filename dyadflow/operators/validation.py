@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dyadflow import settings
-from dyadflow.session import broadcast_if_small
+from dyadflow.session import broadcast_if_small, materialize
 
 
 def chronological_index(rows: DataFrame, order: str = "event_date", tie: str = "pair_id") -> DataFrame:
@@ -110,6 +110,22 @@ def walk_forward_folds_by_date(rows: DataFrame, k: int = settings.N_FOLDS,
                          "train_last_date", "test_first_date", "test_last_date"))
 
 
+def running_totals(df: DataFrame, by: str, order: str, sums: dict[str, str]) -> DataFrame:
+    """``df`` plus, for each ``new: column`` of ``sums``, the total of ``column`` over the rows
+    of the same ``by`` with a smaller ``order`` (which must be distinct within ``by``).
+
+    Rows are split into ranges first. Each range adds up its own rows, and a small table of
+    range totals gives what lies below it, so one large group is not one task."""
+    ranged = materialize(df.repartitionByRange(by, order).withColumn("_range", F.spark_partition_id()), "ranges")
+    inside = Window.partitionBy(by, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    below = Window.partitionBy(by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(by, "_range").agg(*[F.sum(c).alias(new) for new, c in sums.items()])
+    totals = totals.select(by, "_range", *[F.coalesce(F.sum(new).over(below), F.lit(0)).alias(f"_{new}") for new in sums])
+    own = ranged.withColumns({new: F.coalesce(F.sum(c).over(inside), F.lit(0)) for new, c in sums.items()})
+    joined = own.join(totals, [by, "_range"])
+    return joined.select(*df.columns, *[(F.col(new) + F.col(f"_{new}")).alias(new) for new in sums])
+
+
 def roc_auc(scored: DataFrame, by: str = "fold", score: str = "probability", label: str = "label",
             digits: int = 12) -> DataFrame:
     """Exact ROC AUC per group, ties counting one half; null for a one-class group.
@@ -122,10 +138,8 @@ def roc_auc(scored: DataFrame, by: str = "fold", score: str = "probability", lab
     per_score = (scored.select(by, F.round(score, digits).alias("_s"), F.col(label).cast("long").alias("_y"))
                        .groupBy(by, "_s")
                        .agg(F.sum("_y").alias("_pos"), F.sum(1 - F.col("_y")).alias("_neg")))
-    below = Window.partitionBy(by).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    scored_pairs = per_score.select(
-        by, "_pos", "_neg",
-        (F.col("_pos") * (F.coalesce(F.sum("_neg").over(below), F.lit(0)) + F.col("_neg") / 2.0)).alias("_wins"))
+    scored_pairs = running_totals(per_score, by, "_s", {"_below": "_neg"}).select(
+        by, "_pos", "_neg", (F.col("_pos") * (F.col("_below") + F.col("_neg") / 2.0)).alias("_wins"))
     return (scored_pairs.groupBy(by)
                         .agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"), F.sum("_wins").alias("_W"))
                         .select(by, F.when((F.col("_P") > 0) & (F.col("_N") > 0),

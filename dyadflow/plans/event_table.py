@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dyadflow import settings
+from dyadflow.operators import cleaning
 from dyadflow.plans import collect as C
 from dyadflow.plans import features as FJ
 from dyadflow.session import broadcast_if_small, fresh_path, materialize
@@ -120,3 +121,18 @@ def features_from_collected_events(spark: SparkSession, data_dir: str, work_root
 def _as_feed(events: DataFrame) -> DataFrame:
     """Collected events as feed rows; the collected table keeps no event ids."""
     return events.withColumn("global_event_id", F.lit(None).cast("bigint"))
+
+
+def resolve_republished_events(spark: SparkSession, data_dir: str, table_root: str | None = None,
+                               as_of: dt.date = settings.DEFAULT_AS_OF, days_back: int = settings.DAYS_BACK) -> DataFrame:
+    """The event table with one row per event: the version published last, if it passes the cleaning rules.
+
+    ``publications`` counts the times the feed published the event. Of versions published at
+    the same time the greatest counts, compared column by column as text."""
+    raw = FJ.raw_events(spark, data_dir)
+    # First per publication, so an event repeated very often is pre-aggregated and needs no distinct count.
+    versions = raw.groupBy("global_event_id", "added_at").agg(F.max(F.struct(*C.EVENT_COLUMNS)).alias("version"))
+    current = versions.groupBy("global_event_id").agg(F.max(F.struct("added_at", "version")).alias("last"), F.count(F.lit(1)).alias("publications"))
+    kept = cleaning.surviving_rows(current.select("global_event_id", "last.version.*", "publications"), settings.cutoff_text(as_of, days_back))
+    events = cleaning.typed_events(kept, keep=["publications"])
+    return spark.read.schema(events.schema).parquet(commit_next(events, table_root or fresh_path(spark, "unique_events")))

@@ -6,13 +6,14 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dyadflow import settings
-from dyadflow.functions import near_zero, threat_tier
+from dyadflow.functions import near_zero, pair_key, threat_tier
 from dyadflow.operators import model as M
-from dyadflow.operators import report, summaries, trees, validation
+from dyadflow.operators import cleaning, report, summaries, trees, validation
 from dyadflow.plans import features as FJ
 from dyadflow.plans import scoring, training
 from dyadflow.session import broadcast_if_small, fresh_path, materialize
@@ -132,3 +133,67 @@ def screen_unwatched_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.join(both.withColumn("watched", F.lit(True)), "pair_id", "left").select(
         "pair_id", F.coalesce("watched", F.lit(False)).alias("watched"), "events", "conflict_events", "labelled_days", "escalation_days",
         F.try_divide("escalation_days", "labelled_days").alias("escalation_share"), "last_escalation_date")
+
+
+def watchlist_articles(spark: SparkSession, data_dir: str, pairs: int = settings.EXPLAIN_K, articles: int = 5, days: int = 7) -> DataFrame:
+    """The most-mentioned articles on the last week's conflict events of the riskiest pairs.
+
+    An event counts once per article, with its largest number of mentions."""
+    snapshot = materialize(scoring.latest_snapshot_scores(spark, data_dir), "snapshot")
+    top = report.top_risk(snapshot, pairs).select("pair_id")
+    day = snapshot.select(F.max("event_date")).scalar()
+    raw = FJ.raw_events(spark, data_dir).filter(F.col("source_url").rlike(r"\S"))
+    events = cleaning.typed_events(cleaning.surviving_rows(raw, settings.cutoff_text()), keep=["source_url"])
+    events = events.filter((F.col("quad_class") >= settings.CONFLICT_MIN_CLASS) & F.col("event_date").between(F.date_sub(day, days - 1), day))
+    # The watchlist has a fixed length, so it is broadcast.
+    found = events.withColumn("pair_id", pair_key("actor1", "actor2")).join(F.broadcast(top), "pair_id")
+    each = found.groupBy("pair_id", "source_url", "global_event_id").agg(F.max("mentions").alias("mentions"))
+    each = each.groupBy("pair_id", "source_url").agg(F.count(F.lit(1)).alias("events"), F.sum("mentions").alias("mentions"))
+    order = Window.partitionBy("pair_id").orderBy(F.desc("mentions"), "source_url")
+    ranked = each.withColumn("position", F.row_number().over(order).cast("int")).filter(F.col("position") <= articles)
+    return ranked.select("pair_id", "position", "source_url", "events", "mentions")
+
+
+def drift(rows: DataFrame, measures: list[str], learned: str = "learned") -> DataFrame:
+    """Per measure: the means of learned and other rows, and the largest gap between their distributions."""
+    long = rows.select(learned, F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])).alias("m"))
+    long = long.select(learned, "m.*")
+    means = long.groupBy("measure").agg(*[near_zero(F.avg(F.when(side, F.col("value")))).alias(name) for side, name in ((F.col(learned), "learned_mean"), (~F.col(learned), "current_mean"))],
+                                        F.count_if(learned).alias("_l"), F.count_if(~F.col(learned)).alias("_c"))
+    per_value = long.groupBy("measure", (F.round("value", 9) + 0.0).alias("value")).agg(F.count_if(learned).alias("l"), F.count_if(~F.col(learned)).alias("c"))
+    upto = validation.running_totals(per_value, "measure", "value", {"below_l": "l", "below_c": "c"})
+    gap = F.abs(F.try_divide(F.col("below_l") + F.col("l"), F.col("_l")) - F.try_divide(F.col("below_c") + F.col("c"), F.col("_c")))
+    distance = upto.join(means, "measure").groupBy("measure").agg(F.max(gap).alias("distance"))
+    return means.join(distance, "measure").select("measure", "learned_mean", "current_mean", "distance")
+
+
+def model_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the days being scored still look like those the model learns from, per feature.
+
+    The pair statistics are the same on every day of a pair and are left out."""
+    model = scoring.stored_model(spark, data_dir)
+    scored = scoring.scored_features(scoring.feature_table(spark, data_dir), model)
+    names = [f for f in model.features if f not in ("pair_freq", "pair_rate")]
+    values = [v.alias(f) for f, v in zip(model.features, trees.feature_values(scored, model.features)) if f in names]
+    rows = materialize(scored.select(F.col("label").isNotNull().alias("learned"), "probability", *values), "drift")
+    return drift(rows, [*names, "probability"])
+
+
+def fit_calibration(scores: DataFrame, path: str) -> IsotonicRegressionModel | None:
+    """The never-decreasing function from scores to escalation rates, saved at ``path``; none without labels."""
+    learned = scores.filter(F.col("label").isNotNull()).select(F.round("probability", 9).alias("score"), F.col("label").cast("double").alias("label"))
+    if learned.isEmpty():
+        return None
+    IsotonicRegression(featuresCol="score", labelCol="label", predictionCol="calibrated").fit(learned).save(path)
+    return IsotonicRegressionModel.load(path)
+
+
+def calibrate_risk_scores(spark: SparkSession, data_dir: str, calibration_path: str | None = None) -> DataFrame:
+    """The latest day's scores as observed escalation rates, with the threat tiers of both.
+
+    The calibration is saved, so that later scoring runs can load and apply it."""
+    scores = materialize(scoring.scored(spark, data_dir), "scores")
+    model = fit_calibration(scores, calibration_path or fresh_path(spark, "calibration"))
+    today = report.latest_snapshot(scores).select("pair_id", "probability", F.round("probability", 9).alias("score"))
+    today = today.withColumn("calibrated", F.lit(None).cast("double")) if model is None else model.transform(today)
+    return today.select("pair_id", "probability", "calibrated", threat_tier("probability").alias("tier"), threat_tier(F.round("calibrated", 9)).alias("calibrated_tier"))

@@ -6,11 +6,12 @@ import datetime as dt
 import os
 import shutil
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from dyadflow import settings
-from dyadflow.plans import features, flow, review, review_sql, scoring, training
+from dyadflow.plans import event_table, features, flow, review, review_sql, scoring, training
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
 
@@ -20,7 +21,9 @@ FAST = {"n_trees": 3}
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", [(review.label_revisions, review_sql.LABEL_REVISIONS_SQL),
-                                     (review.screen_unwatched_pairs, review_sql.SCREEN_UNWATCHED_PAIRS_SQL)])
+                                     (review.screen_unwatched_pairs, review_sql.SCREEN_UNWATCHED_PAIRS_SQL),
+                                     (event_table.resolve_republished_events, review_sql.RESOLVE_REPUBLISHED_EVENTS_SQL),
+                                     (review.watchlist_articles, review_sql.WATCHLIST_ARTICLES_SQL)])
 def test_job_matches_sql(spark, folder, job, sql):
     d = data_dir(folder)
     got = job(spark, d).toPandas()
@@ -105,3 +108,29 @@ def test_the_whole_flow_runs_twice_in_one_folder(spark, scratch):
     d = data_dir("sf0.001")
     runs = [flow.end_to_end_early_warning(spark, d, scratch, n_trees=1).collect() for _ in range(2)]
     assert len(runs[0]) == len({r.corridor for r in runs[1]}) == len(runs[1]) > 0
+
+
+def test_drift_equals_brute_force(spark):
+    got = {r.measure: r for r in review.model_drift_report(spark, data_dir("sf0.01")).collect()}
+    rows = scoring.scored(spark, data_dir("sf0.01")).toPandas()
+    old = rows.label.notna()
+    assert set(got) == {*settings.MODEL_FEATURES, "probability"} - {"pair_freq", "pair_rate"}
+    for name, r in got.items():
+        v = rows[name].astype(float).round(9)
+        a, b = np.sort(v[old]), np.sort(v[~old])
+        gap = max(abs(np.searchsorted(a, x, "right") / len(a) - np.searchsorted(b, x, "right") / len(b)) for x in set(v))
+        assert abs(r.distance - gap) < 1e-9 and abs(r.learned_mean - rows[name][old].mean()) < 1e-6 and abs(r.current_mean - rows[name][~old].mean()) < 1e-6
+
+
+def test_calibration_is_monotone_and_keeps_the_mean(spark, scratch):
+    d, path = data_dir("sf0.01"), os.path.join(scratch, "calibration")
+    got = review.calibrate_risk_scores(spark, d, path).orderBy("probability").collect()
+    assert len(got) > 1 and all(0 <= r.calibrated <= 1 for r in got) and [r.calibrated for r in got] == sorted(r.calibrated for r in got)
+    learned = scoring.score_panel(spark, d).where("label IS NOT NULL").select(F.round("probability", 9).alias("score"), "label")
+    means = review.IsotonicRegressionModel.load(path).transform(learned).agg(F.avg("calibrated"), F.avg("label")).first()
+    assert abs(means[0] - means[1]) < 1e-9
+    # Pooling neighbours by hand: (0.1: 1, 0.2: 0, 0.3: 0) fall together, 0.5 stands alone, 0.4 lies half way.
+    scores = spark.createDataFrame([(0.1, 1), (0.2, 0), (0.3, 0), (0.5, 1), (0.9, None)], "probability double, label int")
+    model = review.fit_calibration(scores, os.path.join(scratch, "small"))
+    asked = spark.createDataFrame([(0.0,), (0.2,), (0.4,), (0.9,)], "score double")
+    assert [round(r.calibrated, 9) for r in model.transform(asked).collect()] == [round(x, 9) for x in (1 / 3, 1 / 3, 2 / 3, 1)]

@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 from dyadflow.session import materialize, ship_package
 
 FLUSH = 8_000_000  # bytes of text counted at once
+SHARD = 12_000_000  # bytes of text whose windows one task adds up at once
+COLUMNS = ["lang", "w1", "w2", "w3", "n"]
+WINDOWS = "lang string, w1 string, w2 string, w3 string, n long"
 PACKED = 2 ** 21  # so many different words, and three of them fit one 64-bit number
 # Lower-case A-Z; punctuation and line ends all become a line feed, which ends a piece.
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
 
 
-def count_windows(texts: list[bytes]) -> tuple[pa.Array, pa.Array, np.ndarray]:
-    """The distinct windows of three words as (first two words, third word, count); padding is an empty word."""
+def count_windows(texts: list[bytes]) -> tuple[pa.Array, pa.Array, pa.Array, np.ndarray]:
+    """The distinct windows of three words with their counts; padding is an empty word."""
     text = b"\n".join(texts).translate(FOLD).replace(b"\n", b" \n ")
     words = pc.split_pattern(pa.array([text], pa.large_binary()), b" ").flatten().dictionary_encode()
     names = words.dictionary.to_pylist()
@@ -42,8 +45,7 @@ def count_windows(texts: list[bytes]) -> tuple[pa.Array, pa.Array, np.ndarray]:
         windows, n = np.unique(pairs * size + third, return_counts=True)
         pairs = known[windows // size]
     words = pa.concat_arrays([pa.array([b""], pa.large_binary()), words.dictionary]).cast(pa.large_string()).cast(pa.string())
-    first, second, third = (words.take(pa.array(c)) for c in (pairs // size, pairs % size, windows % size))
-    return pc.binary_join_element_wise(first, second, " "), third, n
+    return *(words.take(pa.array(c)) for c in (pairs // size, pairs % size, windows % size)), n
 
 
 def _count(batches):
@@ -54,7 +56,7 @@ def _count(batches):
             *words, n = count_windows(texts)
             for i in range(0, len(n), 100_000):
                 part = [w.slice(i, 100_000) for w in words]
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part[0]), pa.string()), *part, pa.array(n[i:i + 100_000])], ["lang", "lead", "w3", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part[0]), pa.string()), *part, pa.array(n[i:i + 100_000])], COLUMNS)
 
     for b in batches:
         for lang, text in zip(b["lang"].to_pylist(), b["text"].cast(pa.binary())):
@@ -66,20 +68,44 @@ def _count(batches):
     yield from flush()
 
 
+def _merge(seen: pa.Table, least: int) -> pa.Table:
+    """Add up equal windows, and blank the endings that occur too rarely to be reported.
+
+    These matter only to the sums of their prefixes. All windows with the same first two
+    words must be in ``seen``."""
+    lang, first, second, third = (seen[c].combine_chunks().dictionary_encode() for c in COLUMNS[:4])
+    g, a, b, c = (x.indices.to_numpy().astype(np.int64) for x in (lang, first, second, third))
+    width, depth, heads = len(second.dictionary), len(third.dictionary), len(first.dictionary)
+    pair, at = np.unique((g * heads + a) * width + b, return_inverse=True)
+    window, at = np.unique(at * depth + c, return_inverse=True)
+    n = np.bincount(at, seen["n"].to_numpy()).astype(np.int64)
+    lead, often = window // depth, n >= least
+    of_pair = np.bincount(lead, n).astype(np.int64)
+    rest = np.bincount(lead, n * ~often, len(pair)).astype(np.int64)
+    known = np.flatnonzero((of_pair >= least) & (rest > 0))
+    rare = np.flatnonzero(of_pair < least)
+    start = np.flatnonzero(np.diff(pair[rare] // width, prepend=-1))
+    sums = np.add.reduceat(of_pair[rare], start) if len(start) else np.zeros(0, np.int64)
+
+    def rows(head, w2, w3, count):
+        blank = pa.array([""] * len(count), pa.string())
+        return pa.table([lang.dictionary.take(pa.array(head // heads)), first.dictionary.take(pa.array(head % heads)), blank if w2 is None else second.dictionary.take(pa.array(w2)),
+                         blank if w3 is None else third.dictionary.take(pa.array(w3)), pa.array(count)], COLUMNS)
+
+    return pa.concat_tables([rows(pair[lead[often]] // width, pair[lead[often]] % width, window[often] % depth, n[often]),
+                             rows(pair[known] // width, pair[known] % width, None, rest[known]), rows(pair[rare[start]] // width, None, None, sums)])
+
+
 def phrase_counts(docs: DataFrame, group: str = "lang", least: int = 10) -> DataFrame:
     """(lang, size, phrase, n) of every phrase of one to three words that occurs ``least`` times.
 
     A row of size 0 counts all words of the group."""
     ship_package(docs.sparkSession)
     docs = docs.where(F.col("text").isNotNull()).select(F.coalesce(F.col(f"`{group}`").cast("string"), F.lit("und")).alias("lang"), "text")
-    seen = docs.mapInArrow(_count, "lang string, lead string, w3 string, n long").repartition("lead", "lang")
-    seen = seen.groupBy("lead", "lang", "w3").agg(F.sum("n").alias("n"))
-    # Rare endings only matter to the sums of their prefixes, so they are merged before these are made.
-    seen = seen.withColumn("pair", F.sum("n").over(Window.partitionBy("lead", "lang")))
-    lead = F.when(F.col("pair") >= least, F.col("lead")).otherwise(F.concat(F.substring_index("lead", " ", 1), F.lit(" ")))
-    seen = seen.select("lang", lead.alias("lead"), F.when(F.col("n") >= least, F.col("w3")).otherwise("").alias("w3"), "n")
-    seen = seen.groupBy("lang", "lead", "w3").agg(F.sum("n").alias("n"))
-    seen = seen.select("lang", F.substring_index("lead", " ", 1).alias("w1"), F.substring_index("lead", " ", -1).alias("w2"), "w3", "n")
+    shards = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD
+    seen = docs.mapInArrow(_count, WINDOWS).groupBy(F.pmod(F.xxhash64("lang", "w1", "w2"), F.lit(shards)).alias("shard"))
+    seen = seen.applyInArrow(lambda t: _merge(t, least), WINDOWS)
+    seen = seen.groupBy("lang", "w1", "w2", "w3").agg(F.sum("n").alias("n"))
     sums = seen.rollup("lang", "w1", "w2", "w3").agg(F.sum("n").alias("n"), F.grouping_id().alias("level"))
     sums = sums.withColumn("size", F.expr("CASE level WHEN 0 THEN 3 WHEN 1 THEN 2 WHEN 3 THEN 1 WHEN 7 THEN 0 END"))
     last = F.expr("CASE size WHEN 3 THEN w3 WHEN 2 THEN w2 WHEN 1 THEN w1 WHEN 0 THEN lang END")

@@ -26,8 +26,10 @@ PACKED = 2 ** 21  # so many different words, and three of them fit one 64-bit nu
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
 
 
-def count_windows(texts: list[bytes]) -> tuple[pa.Array, pa.Array, pa.Array, np.ndarray]:
-    """The distinct windows of three words with their counts; padding is an empty word."""
+def count_windows(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All words, and the distinct windows of three of them (by number) with their counts.
+
+    Word 0 is the empty one that pads windows at the end of a piece."""
     text = b"\n".join(texts).translate(FOLD).replace(b"\n", b" \n ")
     words = pc.split_pattern(pa.array([text], pa.large_binary()), b" ").flatten().dictionary_encode()
     names = words.dictionary.to_pylist()
@@ -45,38 +47,61 @@ def count_windows(texts: list[bytes]) -> tuple[pa.Array, pa.Array, pa.Array, np.
         windows, n = np.unique(pairs * size + third, return_counts=True)
         pairs = known[windows // size]
     words = pa.concat_arrays([pa.array([b""], pa.large_binary()), words.dictionary]).cast(pa.large_string()).cast(pa.string())
-    return *(words.take(pa.array(c)) for c in (pairs // size, pairs % size, windows % size)), n
-
-
-def _count(batches):
-    held, size = {}, 0
-
-    def flush():
-        for lang, texts in held.items():
-            *words, n = count_windows(texts)
-            for i in range(0, len(n), 100_000):
-                part = [w.slice(i, 100_000) for w in words]
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part[0]), pa.string()), *part, pa.array(n[i:i + 100_000])], COLUMNS)
-
-    for b in batches:
-        for lang, text in zip(b["lang"].to_pylist(), b["text"].cast(pa.binary())):
-            held.setdefault(lang, []).append(text.as_py())
-            size += len(held[lang][-1])
-            if size > FLUSH:
-                yield from flush()
-                held, size = {}, 0
-    yield from flush()
-
-
-def _merge(seen: pa.Table, least: int) -> pa.Table:
-    """Add up equal windows, and blank the endings that occur too rarely to be reported.
-
-    These matter only to the sums of their prefixes. All windows with the same first two
-    words must be in ``seen``."""
-    lang, first, second, third = (seen[c].combine_chunks().dictionary_encode() for c in COLUMNS[:4])
-    g, a, b, c = (x.indices.to_numpy().astype(np.int64) for x in (lang, first, second, third))
-    width, depth, heads = len(second.dictionary), len(third.dictionary), len(first.dictionary)
-    pair, at = np.unique((g * heads + a) * width + b, return_inverse=True)
+    return words, pairs // size, pairs % size, windows % size, n
+
+
+def _parcels(words: pa.Array, first, second, third, n, shards: int):
+    """(shard, parcel) rows; windows with the same first two words go to one shard.
+
+    A parcel holds a table of windows whose words are written once and compressed."""
+    from xxhash import xxh3_64_intdigest
+    with np.errstate(over="ignore"):
+        known = np.fromiter(map(xxh3_64_intdigest, words.to_pylist()), np.uint64, len(words))
+        shard = (((known[first] ^ (known[first] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + known[second]) >> np.uint64(20)) % np.uint64(shards)
+    order = np.argsort(shard, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
+        columns = []
+        for code in (first, second, third):
+            own, at = np.unique(code[part], return_inverse=True)
+            columns.append(pa.DictionaryArray.from_arrays(pa.array(at.astype(np.int32)), words.take(pa.array(own))))
+        table, sink = pa.table([*columns, pa.array(n[part])], COLUMNS[1:]), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_table(table)
+        yield int(shard[part[0]]), sink.getvalue().to_pybytes()
+
+
+def _count(shards: int):
+    def run(batches):
+        held, size = {}, 0
+
+        def flush():
+            for lang, texts in held.items():
+                words, *windows = count_windows(texts)
+                if len(windows[0]):
+                    to, parcels = zip(*_parcels(words, *windows, shards))
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(to), pa.string()), pa.array(to, pa.int64()), pa.array(parcels, pa.binary())], ["lang", "shard", "parcel"])
+
+        for b in batches:
+            for lang, text in zip(b["lang"].to_pylist(), b["text"].cast(pa.binary())):
+                held.setdefault(lang, []).append(text.as_py())
+                size += len(held[lang][-1])
+                if size > FLUSH:
+                    yield from flush()
+                    held, size = {}, 0
+        yield from flush()
+
+    return run
+
+
+def _merge(parcels: pa.Table, least: int) -> pa.Table:
+    """Add up the equal windows of one language's parcels, and blank the endings that occur too rarely to be reported.
+
+    These matter only to the sums of their prefixes."""
+    seen = pa.concat_tables([pa.ipc.open_stream(p.as_buffer()).read_all() for p in parcels["parcel"]]).unify_dictionaries().combine_chunks()
+    first, second, third = (seen[c].chunk(0) for c in COLUMNS[1:4])
+    a, b, c = (x.indices.to_numpy().astype(np.int64) for x in (first, second, third))
+    width, depth = len(second.dictionary), len(third.dictionary)
+    pair, at = np.unique(a * width + b, return_inverse=True)
     window, at = np.unique(at * depth + c, return_inverse=True)
     n = np.bincount(at, seen["n"].to_numpy()).astype(np.int64)
     lead, often = window // depth, n >= least
@@ -89,7 +114,7 @@ def _merge(seen: pa.Table, least: int) -> pa.Table:
 
     def rows(head, w2, w3, count):
         blank = pa.array([""] * len(count), pa.string())
-        return pa.table([lang.dictionary.take(pa.array(head // heads)), first.dictionary.take(pa.array(head % heads)), blank if w2 is None else second.dictionary.take(pa.array(w2)),
+        return pa.table([pa.array([parcels["lang"][0].as_py()] * len(count), pa.string()), first.dictionary.take(pa.array(head)), blank if w2 is None else second.dictionary.take(pa.array(w2)),
                          blank if w3 is None else third.dictionary.take(pa.array(w3)), pa.array(count)], COLUMNS)
 
     return pa.concat_tables([rows(pair[lead[often]] // width, pair[lead[often]] % width, window[often] % depth, n[often]),
@@ -103,8 +128,7 @@ def phrase_counts(docs: DataFrame, group: str = "lang", least: int = 10) -> Data
     ship_package(docs.sparkSession)
     docs = docs.where(F.col("text").isNotNull()).select(F.coalesce(F.col(f"`{group}`").cast("string"), F.lit("und")).alias("lang"), "text")
     shards = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD
-    seen = docs.mapInArrow(_count, WINDOWS).groupBy(F.pmod(F.xxhash64("lang", "w1", "w2"), F.lit(shards)).alias("shard"))
-    seen = seen.applyInArrow(lambda t: _merge(t, least), WINDOWS)
+    seen = docs.mapInArrow(_count(shards), "lang string, shard long, parcel binary").groupBy("lang", "shard").applyInArrow(lambda t: _merge(t, least), WINDOWS)
     seen = seen.groupBy("lang", "w1", "w2", "w3").agg(F.sum("n").alias("n"))
     sums = seen.rollup("lang", "w1", "w2", "w3").agg(F.sum("n").alias("n"), F.grouping_id().alias("level"))
     sums = sums.withColumn("size", F.expr("CASE level WHEN 0 THEN 3 WHEN 1 THEN 2 WHEN 3 THEN 1 WHEN 7 THEN 0 END"))

@@ -78,7 +78,7 @@ def test_windows_of_many_different_words_are_counted_alike(monkeypatch):
     text = [" ".join(str(rng.randrange(9)) for _ in range(500)).encode(), b"a b. c"]
     few = [list(x) for x in phrases.count_windows(text)]
     monkeypatch.setattr(phrases, "PACKED", 1)
-    assert few == [list(x) for x in phrases.count_windows(text)] and sum(few[3]) == 503
+    assert few == [list(x) for x in phrases.count_windows(text)] and sum(few[4]) == 503
 
 
 def test_scores_equal_brute_force(spark, texts):

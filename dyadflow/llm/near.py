@@ -107,10 +107,14 @@ def _apart(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     # Differences of one text only come first in the order, but cannot be shared.
     take = F.size("shared") - least + 1
     listed = x.withColumn("take", take).where("take > 0").select(
-        "a", "b", "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), F.explode(F.expr("slice(shared.s, 1, int(take))")).alias("s"))
-    listed = materialize(listed, "rarest")
+        "a", "b", "root", "e", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), F.size("shared").alias("k"),
+        F.posexplode(F.expr("slice(shared.s, 1, int(take))")).alias("at", "s"))
+    # From their first common element on, both must still have enough elements left to share.
+    listed = materialize(listed.withColumn("left", F.col("k") - F.col("at")).drop("k", "at"), "rarest")
     left, right = listed.alias("x"), listed.alias("y")
-    met = left.join(right, [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("a", "s", "low", "high")] + [F.col("x.b") < F.col("y.b"), F.col("x.root") != F.col("y.root")])
+    same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("a", "s", "low", "high")]
+    enough = F.least("x.left", "y.left") >= (F.col("x.e") + F.col("y.e")) / 2 - 1e-6
+    met = left.join(right, [*same, F.col("x.b") < F.col("y.b"), F.col("x.root") != F.col("y.root"), enough])
     return met.select(F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct()
 
 

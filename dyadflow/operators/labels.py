@@ -86,6 +86,17 @@ def escalation_frame(windowed: DataFrame, scalars: DataFrame | None = None,
                F.greatest("breakout", "hostility")).cast("int"))
 
 
+def labels_as_known(windowed: DataFrame, horizon: int = settings.HORIZON) -> DataFrame:
+    """``windowed`` plus ``last_date`` and ``label`` where ``pair_id`` also holds a state of knowledge
+    (see :func:`panel.rollup_as_known`): each state has thresholds and masked days of its own."""
+    q = F.percentile("baseline_weekly", F.array(F.lit(settings.Q_ALPHA), F.lit(settings.Q_CRITICAL)))
+    states = windowed.groupBy(F.col("pair_id.known_on").alias("_known")).agg(q.alias("_q"), F.max("event_date").alias("last_date"))
+    flags = F.greatest(breakout_col(F.col("_q")[0]), hostility_col(F.col("_q")[1]))
+    known = F.when(F.col("event_date") < F.date_sub("last_date", horizon), flags).cast("int")
+    return (windowed.join(states, F.col("pair_id.known_on") == F.col("_known"))
+                    .select(*windowed.columns, "last_date", known.alias("label")))
+
+
 def with_baseline_and_outcomes(panel: DataFrame) -> DataFrame:
     """Panel plus baseline, forward volume and forward tone (one window pass)."""
     return panel.select(*panel.columns,

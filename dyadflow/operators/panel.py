@@ -8,6 +8,9 @@ pair has exactly one row per day.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,16 +21,16 @@ MEASURES = ("total_events", "conflict_events", "avg_goldstein", "avg_tone", "tot
 PANEL_COLUMNS = ("event_date", "pair_id") + MEASURES
 
 
-def daily_sums(clean: DataFrame, min_class: int = settings.CONFLICT_MIN_CLASS) -> DataFrame:
+def daily_sums(clean: DataFrame, min_class: int = settings.CONFLICT_MIN_CLASS, also_by: Sequence[str] = ()) -> DataFrame:
     """Per (day, pair): event count, conflict count and the sums of impact
     score, tone and mentions.  Sums (not means) so rollups of separate batches
-    can be merged exactly."""
+    can be merged exactly.  ``also_by`` names further columns to group by."""
     return (clean
             .select("event_date",
                     pair_key("actor1", "actor2").alias("pair_id"),
                     (F.col("quad_class") >= F.lit(float(min_class))).cast("long").alias("_conflict"),
-                    "goldstein", "tone", "mentions")
-            .groupBy("event_date", "pair_id")
+                    "goldstein", "tone", "mentions", *also_by)
+            .groupBy("event_date", "pair_id", *also_by)
             .agg(F.count(F.lit(1)).alias("total_events"),
                  F.sum("_conflict").alias("conflict_events"),
                  F.sum("goldstein").alias("sum_goldstein"),
@@ -99,3 +102,23 @@ def dense_panel_per_pair(rollup: DataFrame) -> DataFrame:
                                            F.max("event_date").alias("_last"))
     skeleton = spans.select("pair_id", F.explode(F.sequence("_first", "_last")).alias("event_date"))
     return _fill(skeleton, rollup)
+
+
+def rollup_as_known(sums: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """The daily rollup as it stood at the end of every day from ``first`` to ``last``.
+
+    ``sums`` holds sums per event day, pair and ``added_on``, the day the rows were published.
+    ``pair_id`` of the result is a struct of ``known_on`` and ``pair_id``: a pair in one state
+    of knowledge is a series of its own for every window, group and join by pair."""
+    states = F.explode(F.sequence(F.greatest("added_on", F.lit(first)), F.lit(last)))
+    seen = sums.filter(F.col("added_on") <= F.lit(last)).withColumn("known_on", states)
+    return sums_to_rollup(merge_sums(seen.withColumn("pair_id", F.struct("known_on", "pair_id"))))
+
+
+def dense_panel_as_known(rollup: DataFrame) -> DataFrame:
+    """The gap-free panel of every state of :func:`rollup_as_known`, each over its own first to last day."""
+    spans = rollup.groupBy(F.col("pair_id.known_on").alias("_known")).agg(F.min("event_date").alias("_first"),
+                                                                          F.max("event_date").alias("_last"))
+    skeleton = (rollup.select("pair_id").distinct().join(spans, F.col("pair_id.known_on") == F.col("_known"))
+                      .select("pair_id", F.explode(F.sequence("_first", "_last")).alias("event_date")))
+    return _fill(skeleton, rollup)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -181,3 +182,36 @@ def out_of_fold_scores(features: DataFrame, k: int = settings.N_FOLDS, gap: int
     for part in side_by_side(spark, run, date_fold_sets(features, k, gap)):
         scores = scores if part is None else scores.unionByName(part)
     return scores
+
+
+CANDIDATES = ((2, 0.05), (2, 0.1), (4, 0.05), (4, 0.1))
+
+
+def tune_risk_model(spark: SparkSession, data_dir: str, work_root: str | None = None, k: int = settings.N_FOLDS,
+                    candidates: Sequence[tuple[int, float]] = CANDIDATES, **fit_kw) -> DataFrame:
+    """Choose tree depth and learning rate by walk-forward validation on whole days, then
+    refit the best on all labelled rows and save it as the current bundle of ``work_root``.
+
+    Every candidate is fitted on the same folds, whose pair statistics come from their training
+    rows alone; a fold where either side holds one class is not scored. Returns a row per
+    candidate. The largest mean AUC is chosen, ties going to the earlier candidate."""
+    root = work_root or fresh_path(spark, "tuning")
+    features = FJ.build_feature_table(spark, data_dir, table_path=os.path.join(root, "features"))
+    folds = [(fold, materialize(train, "fold"), materialize(test, "fold")) for fold, train, test in date_fold_sets(features, k)]
+    folds = [f for f in folds if _classes(f[1]) == 2 and _classes(f[2]) == 2]
+
+    def validate(task) -> float:
+        (depth, step), (fold, train, test) = task
+        scored = M.predict(M.fit(train, depth=depth, step=step, **fit_kw), test)
+        return validation.roc_auc(scored.withColumn("fold", F.lit(fold))).first()["auc"]
+
+    aucs = side_by_side(spark, validate, [(c, f) for c in candidates for f in folds], at_once=8)
+    n = len(folds)
+    means = [sum(aucs[i * n:(i + 1) * n]) / n if n else None for i in range(len(candidates))]
+    best = max(range(len(candidates)), key=lambda i: (means[i] or 0.0, -i))
+    depth, step = candidates[best]
+    log.info("chosen: depth %s, learning rate %s, mean AUC %s over %s folds", depth, step, means[best], n)
+    publish_bundle(M.fit(indexed_training_rows(features), depth=depth, step=step, **fit_kw), features, root)
+    return spark.createDataFrame(
+        [(i + 1, *candidates[i], n, means[i], i == best) for i in range(len(candidates))],
+        "candidate int, max_depth int, learning_rate double, folds_scored int, mean_auc double, chosen boolean")

@@ -101,15 +101,15 @@ def stream_ingest_events(spark: SparkSession, data_dir: str, work_root: str | No
 
 # ------------------------------------------------------------ daily rollup
 
-def _merge_updates(table_root: str):
+def merge_updates(table_root: str, schema: str = ROLLUP_SUMS_SCHEMA, keys: Sequence[str] = ("event_date", "pair_id")):
+    """A ``foreachBatch`` function that replaces the updated keys in the table at ``table_root``."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current = read_version(batch.sparkSession, table_root, ROLLUP_SUMS_SCHEMA)
+        current = read_version(batch.sparkSession, table_root, schema)
         # Read twice below; without this the stateful aggregation would run twice.
         merged = batch.persist()
         try:
             if current is not None:
-                keys = ["event_date", "pair_id"]
-                merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+                merged = current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
             commit_version(merged, table_root, batch_id + 1)
         finally:
             batch.unpersist()
@@ -124,7 +124,7 @@ def maintain_rollup(source: DataFrame, table_root: str, checkpoint: str, cutoff:
     sums of the keys it touched, which replace those keys in the stored
     table.  No watermark is set, so rows of any lateness are counted."""
     sums = panel.daily_sums(cleaning.clean_events(source, cutoff))
-    return run_available(sums.writeStream.outputMode("update").foreachBatch(_merge_updates(table_root)),
+    return run_available(sums.writeStream.outputMode("update").foreachBatch(merge_updates(table_root)),
                          checkpoint, every)
 
 

@@ -13,6 +13,7 @@ from dyadflow.operators import model as M
 from dyadflow.operators import trees, validation
 from dyadflow.plans import training
 from dyadflow.sources.bundle import Bundle, gbt_tree_nodes, load_bundle, save_bundle
+from tests.conftest import data_dir
 
 # Fewer trees than the production default keep the suite fast; the laws
 # checked here do not depend on the number of trees.
@@ -96,3 +97,14 @@ def test_leak_free_statistics_come_from_training_rows(spark):
             assert got <= {want}
     with pytest.raises(ValueError):
         training.fold_sets(tagged, 1, bounds[1], "everything")
+
+
+def test_tuning_chooses_and_saves_the_best_candidate(spark, scratch):
+    got = training.tune_risk_model(spark, data_dir("sf0.001"), scratch, k=2, n_trees=2).orderBy("candidate").collect()
+    assert [(r.candidate, r.max_depth, r.learning_rate) for r in got] == [(1, 2, 0.05), (2, 2, 0.1), (3, 4, 0.05), (4, 4, 0.1)]
+    assert len({r.folds_scored for r in got}) == 1 and got[0].folds_scored > 0
+    assert all(0 <= r.mean_auc <= 1 for r in got)
+    best = [r for r in got if r.chosen]
+    assert best == [max(got, key=lambda r: (r.mean_auc, -r.candidate))]
+    saved = load_bundle(spark, training.current_bundle(spark, scratch)).model.stages[-1]
+    assert saved.getOrDefault("maxDepth") == best[0].max_depth and saved.getOrDefault("stepSize") == best[0].learning_rate

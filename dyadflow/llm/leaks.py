@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from dyadflow.llm.quality import words_of
 from dyadflow.session import materialize
 
-BLOCKS = 16
-LANES = 0x0101010101010101
+BLOCKS, WIDTH, RADIUS = 4, 16, 15
+VARIANTS = [m for m in range(2 ** WIDTH) if m.bit_count() <= RADIUS // BLOCKS]
 
 
 def _shingles(df: DataFrame) -> DataFrame:
@@ -24,10 +24,10 @@ def _shingles(df: DataFrame) -> DataFrame:
 
 
 def _blocks(df: DataFrame) -> DataFrame:
-    """Add ``f``, the 64 bit SimHash of the words, and its blocks of four bits."""
+    """Add ``f``, the 64 bit SimHash of the words, and its blocks."""
     bits = "transform(sequence(0, 63), b -> if(2 * aggregate(v, 0L, (a, x) -> a + (shiftright(x, b) & 1L)) > size(v), shiftleft(1L, b), 0L))"
     df = df.withColumn("f", F.expr(f"aggregate({bits}, 0L, (a, x) -> a | x)"))
-    return df.withColumn("blocks", F.expr(f"transform(sequence(0, {BLOCKS - 1}), k -> shiftright(f, k * {64 // BLOCKS}) & {2 ** (64 // BLOCKS) - 1}L)"))
+    return df.withColumn("blocks", F.expr(f"transform(sequence(0, {BLOCKS - 1}), k -> shiftright(f, k * {WIDTH}) & {2 ** WIDTH - 1}L)"))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -45,9 +45,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> Da
     # Only the few documents with a start are hashed again, so no arrays are shuffled.
     cut = _shingles(docs.join(starts, "doc_id")).select("doc_id", F.expr("explode(transform(cuts, c -> struct(slice(w, c.start + 1, c.n + 4) as v, slice(s, c.start + 1, c.n) as s)))").alias("c"))
     windows = materialize(_blocks(cut.select("doc_id", "c.v", F.col("c.s").alias("ws"))).select("doc_id", "ws", F.col("f").alias("g"), F.col("blocks").alias("wb")).distinct(), "windows")
-    index = items.select("item_id", "s", "f", F.posexplode("blocks").alias("k", "bits"))
+    index = (items.select("item_id", "f", F.posexplode("blocks").alias("k", "block")).withColumn("flip", F.explode(F.lit(VARIANTS)))
+             .select("item_id", "f", "k", F.col("block").bitwiseXOR(F.col("flip")).alias("bits")))
     near = windows.select("doc_id", "ws", "g", F.posexplode("wb").alias("k", "bits")).join(index, ["k", "bits"])
-    near = near.where(F.bit_count(F.col("f").bitwiseXOR(F.col("g"))) < BLOCKS).where(F.arrays_overlap("s", "ws"))
+    near = near.where(F.bit_count(F.col("f").bitwiseXOR(F.col("g"))) <= RADIUS).select("doc_id", "ws", "item_id")
+    near = near.join(items.select("item_id", "s"), "item_id").where(F.arrays_overlap("s", "ws"))
     both = F.expr("aggregate(array_intersect(s, ws), 0, (a, x) -> a + least(size(filter(s, y -> y = x)), size(filter(ws, y -> y = x))))")
     near = near.withColumn("i", both).withColumn("similarity", F.col("i") / (F.size("s") + F.size("ws") - F.col("i")))
     return near.where(F.col("similarity") >= similarity).groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))

@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +73,30 @@ def test_leaks_are_found_and_clean_documents_left(spark, docs):
     assert [(r.doc_id, r.item_id) for r in leaks.find_leaks(docs, items).collect()] == [(6, 1)]
 
 
+def test_leaks_equal_brute_force(spark):
+    rng = random.Random(5)
+    items = [[f"w{rng.randrange(5000)}" for _ in range(rng.randrange(20, 60))] for _ in range(12)]
+    texts = []
+    for k in range(60):
+        passage = list(items[k % 12])
+        for _ in range(k // 12):  # up to four changed words
+            passage[rng.randrange(len(passage))] = "other"
+        texts.append([f"v{rng.randrange(5000)}" for _ in range(30)] + passage + [f"v{rng.randrange(5000)}" for _ in range(30)])
+
+    def shingles(words):
+        return Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
+
+    def similarity(a, b):
+        return sum((a & b).values()) / sum((a | b).values())
+
+    want = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items)
+            if max(similarity(shingles(item), shingles(t[at:at + len(item)])) for at in range(len(t) - len(item) + 1)) >= 0.8}
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t in enumerate(texts)] + [(90, None), (91, "")], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)] + [(90, None), (91, "too short")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in leaks.find_leaks(docs, bench).collect()}
+    assert got == want and len(want) > 12
+
+
 def test_tree_encoding_equals_one_call():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         model = f.read()

@@ -20,6 +20,20 @@ def test_upsert_daily_panel_equals_full_rollup(spark, folder, scratch):
     assert_same_rows(got.toPandas(), features.daily_rollup(spark, d).toPandas())
 
 
+def test_rows_published_later_under_merged_times_are_added(spark, scratch):
+    source, root = data_dir("sf0.01"), os.path.join(scratch, "p")
+    feed = spark.read.parquet(os.path.join(source, "news_events.parquet"))
+    part = F.pmod(F.xxhash64("global_event_id"), F.lit(50))
+    # The same publication times arrive in three portions, the last of them without a time.
+    for k, rows in enumerate((feed.where(part > 1), feed.where(part > 0), feed.unionByName(feed.where(part == 0).withColumn("added_at", F.lit(None).cast("timestamp"))))):
+        seen = os.path.join(scratch, str(k))
+        rows.write.parquet(os.path.join(seen, "news_events.parquet"))
+        for _ in range(2):
+            got = maintenance.upsert_daily_panel(spark, seen, work_root=root)
+        assert_same_rows(got.toPandas(), features.daily_rollup(spark, seen).toPandas())
+    assert len(os.listdir(os.path.join(root, "slots"))) == 4
+
+
 def test_upsert_feature_table_equals_full_table(spark, scratch):
     d = data_dir("sf0.01")
     got = maintenance.upsert_feature_table(spark, d, work_root=os.path.join(scratch, "f"))

@@ -3,8 +3,9 @@ per-feature explanations.
 
 The model is a node table (tree, node, prediction, training count, children,
 split feature and threshold; rows with ``value <= threshold`` go left).  Its
-size is bounded by trees times nodes per tree, independent of the data, and
-checked before it is read into the driver.
+size is bounded by trees times nodes per tree, independent of the data.  It is
+read in slices of whole trees, whose margins and contributions add up, so the
+driver never holds the nodes of more than one slice.
 
 Scoring is a pandas UDF that walks all trees level by level in numpy.
 Explanations use path-dependent TreeSHAP (Lundberg et al., 2020): for each
@@ -20,8 +21,9 @@ in Arrow batches by ``mapInPandas``.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 
 from dyadflow.session import ship_package
 
-MAX_MODEL_NODES = 1_000_000
+SLICE_NODES = 1_000_000
 
 
 @dataclass
@@ -60,22 +62,48 @@ class TreeModel:
     def n_features(self) -> int:
         return len(self.features)
 
+    def slices(self) -> Iterator[TreeModel]:
+        yield self
 
-def load_tree_model(tree_nodes: DataFrame, model_features: DataFrame,
-                    max_nodes: int = MAX_MODEL_NODES) -> TreeModel:
-    """Read a stored model into the driver after checking its size.
+
+class StoredModel:
+    """A stored model of any size, read in slices of whole trees with about
+    ``slice_nodes`` nodes each."""
+
+    def __init__(self, tree_nodes: DataFrame, model_features: DataFrame, slice_nodes: int = SLICE_NODES):
+        self.nodes, self.inputs = tree_nodes, model_features
+        self.features = feature_names(model_features)
+        self.spans: list[tuple[int, int]] = []
+        room = 0
+        for tree, n in tree_nodes.groupBy("tree_id").count().orderBy("tree_id").collect():
+            if tree is None:
+                raise ValueError("the model has nodes that belong to no tree")
+            if n > room:
+                self.spans.append((tree, tree))
+                room = slice_nodes
+            self.spans[-1] = (self.spans[-1][0], tree)
+            room -= n
+
+    def slices(self) -> Iterator[TreeModel]:
+        for first, last in self.spans:
+            yield load_tree_model(self.nodes.filter(F.col("tree_id").between(first, last)), self.inputs)
+
+
+def feature_names(model_features: DataFrame) -> list[str]:
+    """The model's inputs in vector order."""
+    feats = model_features.dropDuplicates(["feature_index"]).orderBy("feature_index").collect()
+    if [r["feature_index"] for r in feats] != list(range(len(feats))):
+        raise ValueError("model feature indexes must run 0..n-1")
+    return [r["feature"] for r in feats]
+
+
+def load_tree_model(tree_nodes: DataFrame, model_features: DataFrame) -> TreeModel:
+    """Read all trees of ``tree_nodes`` into the driver.
 
     Rows equal in (tree, node) are copies, so one of each is kept.  A tree
     without a root, or a split that points at a node without a row, is an
     error: the scores of the rest would be wrong without a sign of it."""
-    nodes = tree_nodes.dropDuplicates(["tree_id", "node_id"])
-    rows = nodes.limit(max_nodes + 1).collect()
-    if len(rows) > max_nodes:
-        raise ValueError(f"model has more than {max_nodes} nodes")
-    feats = model_features.dropDuplicates(["feature_index"]).orderBy("feature_index").collect()
-    names = [r["feature"] for r in feats]
-    if [r["feature_index"] for r in feats] != list(range(len(names))):
-        raise ValueError("model feature indexes must run 0..n-1")
+    rows = tree_nodes.dropDuplicates(["tree_id", "node_id"]).collect()
     trees: dict[int, Tree] = {}
     for r in rows:
         t = trees.setdefault(r["tree_id"], Tree(weight=float(r["tree_weight"])))
@@ -86,7 +114,7 @@ def load_tree_model(tree_nodes: DataFrame, model_features: DataFrame,
         lost = {c for n in t.nodes.values() for c in (n.left, n.right) if c is not None and c >= 0} - t.nodes.keys()
         if lost or 0 not in t.nodes:
             raise ValueError(f"tree {k} lacks nodes {sorted(lost | ({0} - t.nodes.keys()))}")
-    return TreeModel(names, [trees[k] for k in sorted(trees)])
+    return TreeModel(feature_names(model_features), [trees[k] for k in sorted(trees)])
 
 
 def _is_leaf(node: Node) -> bool:
@@ -157,7 +185,7 @@ def feature_values(df: DataFrame, names: Sequence[str]) -> list[Column]:
     return [F.col(n).cast("double") if n in present else F.lit(0.0) for n in names]
 
 
-def margin_column(df: DataFrame, model: TreeModel) -> Column:
+def margin_column(df: DataFrame, model: TreeModel | StoredModel) -> Column:
     """Margin of the stored model as an Arrow-batched pandas UDF.
 
     A nested CASE expression per tree is exact too, but a hundred of them
@@ -166,17 +194,21 @@ def margin_column(df: DataFrame, model: TreeModel) -> Column:
     tree level for a whole batch."""
     spark = df.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(node_arrays(model))
+    values = F.struct(*[v.alias(f"f{i}") for i, v in enumerate(feature_values(df, model.features))])
+
+    def margin_of(part: TreeModel) -> Column:
+        shared = spark.sparkContext.broadcast(node_arrays(part))
+
+        @F.pandas_udf("double")
+        def tree_margin(x: pd.DataFrame) -> pd.Series:
+            return pd.Series(margins(x.to_numpy(dtype=float), shared.value))
 
-    @F.pandas_udf("double")
-    def tree_margin(x: pd.DataFrame) -> pd.Series:
-        return pd.Series(margins(x.to_numpy(dtype=float), shared.value))
+        return tree_margin(values)
 
-    values = feature_values(df, model.features)
-    return tree_margin(F.struct(*[v.alias(f"f{i}") for i, v in enumerate(values)]))
+    return reduce(Column.__add__, map(margin_of, model.slices()))
 
 
-def score(df: DataFrame, model: TreeModel) -> DataFrame:
+def score(df: DataFrame, model: TreeModel | StoredModel) -> DataFrame:
     """``df`` plus ``margin`` and ``probability`` from the stored model."""
     return (df.withColumn("margin", margin_column(df, model))
               .withColumn("probability", probability_column(F.col("margin"))))
@@ -272,7 +304,7 @@ EXPLAIN_SCHEMA = ("event_date date, pair_id string, feature_index int, feature s
                   "value double, contribution double, base_value double")
 
 
-def explain(df: DataFrame, model: TreeModel, keys: Sequence[str] = ("event_date", "pair_id")) -> DataFrame:
+def explain(df: DataFrame, model: TreeModel | StoredModel, keys: Sequence[str] = ("event_date", "pair_id")) -> DataFrame:
     """One row per input row and model feature: the feature value, its
     additive contribution to the log-odds and the model's base value.
 
@@ -280,24 +312,24 @@ def explain(df: DataFrame, model: TreeModel, keys: Sequence[str] = ("event_date"
     spark = df.sparkSession
     ship_package(spark)
     names = list(model.features)
-    shared = spark.sparkContext.broadcast((names, leaves_of(model)))
+    shared = [spark.sparkContext.broadcast(leaves_of(part)) for part in model.slices()]
     values = feature_values(df, names)
     slim = df.select(*keys, *[v.alias(f"_f{i}") for i, v in enumerate(values)])
     cols = [f"_f{i}" for i in range(len(names))]
 
     def run(batches):
-        feature_names, leaves = shared.value
-        d = len(feature_names)
+        d = len(names)
         for pdf in batches:
             if pdf.empty:
                 continue
             x = pdf[cols].to_numpy(dtype=float)
-            phi, base = contributions(x, leaves)
+            parts = [contributions(x, leaves.value) for leaves in shared]
+            phi, base = sum(p for p, _ in parts), sum(b for _, b in parts)
             n = len(pdf)
             out = {k: np.repeat(pdf[k].to_numpy(), d) for k in keys}
             out.update({
                 "feature_index": np.tile(np.arange(d, dtype=np.int32), n),
-                "feature": np.tile(np.array(feature_names, dtype=object), n),
+                "feature": np.tile(np.array(names, dtype=object), n),
                 "value": x.reshape(-1),
                 "contribution": phi.reshape(-1),
                 "base_value": np.full(n * d, base),

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from dyadflow.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 FILE_LOG_SCHEMA = ("file_name string, status string, members int, lines bigint, listed bigint, "
-                   "part string, complete_since string, window_since string")
+                   "part string, complete_since string, window_since string, read_on date")
 READ = ("ok", "empty")
 
 
@@ -70,18 +71,21 @@ def advance(spark: SparkSession, manifest: DataFrame, archives: DataFrame, root:
     rows = A.archive_lines(expanded).select(M.basename("path").alias("file_name"), F.lit(part).alias("part"), *C.EVENT_COLUMNS)
     write_new(rows, os.path.join(root, "rows", part))
     read = A.archive_summaries(expanded).select(
-        M.basename("path").alias("file_name"), "status", "members", "lines", F.lit(part).alias("part"), F.lit(cutoff).alias("complete_since"))
+        M.basename("path").alias("file_name"), "status", "members", "lines", F.lit(part).alias("part"), F.lit(cutoff).alias("complete_since"), F.lit(as_of).alias("read_on"))
     files = (listed.join(known.unionByName(read), "file_name", "left")
              .select("file_name", F.coalesce("status", F.lit("missing")).alias("status"), "members", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
-                     "listed", "part", "complete_since", F.lit(cutoff).alias("window_since")))
+                     "listed", "part", "complete_since", F.lit(cutoff).alias("window_since"), "read_on"))
     commit_next(files, os.path.join(root, "files"))
     current = file_log(spark, root)
     log.info("window since %s: files %s", cutoff, {r["status"]: r["count"] for r in current.groupBy("status").count().collect()})
     return current
 
 
+RUNS = (dt.date(2024, 3, 31), dt.date(2024, 5, 31), settings.DEFAULT_AS_OF)
+
+
 def advance_event_window(spark: SparkSession, data_dir: str, table_root: str | None = None,
-                         runs=(dt.date(2024, 3, 31), dt.date(2024, 5, 31), settings.DEFAULT_AS_OF),
+                         runs: Sequence[dt.date] = RUNS,
                          days_back: int = settings.DAYS_BACK) -> DataFrame:
     """Replay the runs of ``runs`` on one event table and return it as the last one left it.
 
@@ -99,6 +103,15 @@ def advance_event_window(spark: SparkSession, data_dir: str, table_root: str | N
     return stored_events(spark, root)
 
 
+def event_table_status(spark: SparkSession, data_dir: str, table_root: str | None = None,
+                       runs: Sequence[dt.date] = RUNS, days_back: int = settings.DAYS_BACK) -> DataFrame:
+    """Every file of the event table's window after ``runs``: its status, its lines, how often the
+    master list names it and the day of the run that read it last (null if it is still missing)."""
+    root = table_root or fresh_path(spark, "event_window")
+    advance_event_window(spark, data_dir, root, runs, days_back)
+    return file_log(spark, root).select("file_name", "status", "lines", "listed", "read_on")
+
+
 def features_from_collected_events(spark: SparkSession, data_dir: str, work_root: str | None = None,
                                    as_of: dt.date = settings.DEFAULT_AS_OF, days_back: int = settings.DAYS_BACK) -> DataFrame:
     """Collect the feed archives into the event table, then build the feature table from it.

@@ -38,7 +38,7 @@ def end_to_end_early_warning(spark: SparkSession, data_dir: str, work_root: str
     log.info("mean fold ROC AUC: %s", sum(aucs) / len(aucs) if aucs else None)
     bundle_path = training.current_bundle(spark, os.path.join(root, "training"))
     bundle = load_bundle(spark, bundle_path)
-    model = trees.load_tree_model(
+    model = trees.StoredModel(
         gbt_tree_nodes(spark, bundle_path),
         spark.createDataFrame(list(enumerate(bundle.features)), "feature_index int, feature string"))
     features = read_version(spark, os.path.join(root, "training", "features"), FEATURE_TABLE_SCHEMA)

@@ -29,7 +29,7 @@ def watchlist_from_bundle(spark: SparkSession, bundle_path: str, features: DataF
     Needs nothing but the saved bundle; stops if a part of it or the day's rows are missing."""
     bundle = load_bundle(spark, bundle_path)
     names = spark.createDataFrame(list(enumerate(bundle.features)), "feature_index int, feature string")
-    model = trees.load_tree_model(gbt_tree_nodes(spark, bundle_path), names)
+    model = trees.StoredModel(gbt_tree_nodes(spark, bundle_path), names)
     today = materialize(summaries.attach_pair_stats(report.latest_snapshot(features), bundle.pair_stats), "snapshot")
     if today.isEmpty():
         raise RuntimeError("no feature rows on the last day to score")

@@ -20,11 +20,11 @@ SNAPSHOT_COLUMNS = ("pair_id", "event_date", "baseline_weekly", "tone_7d_mean",
                     "pair_freq", "pair_rate", "probability")
 
 
-def stored_model(spark: SparkSession, data_dir: str) -> trees.TreeModel:
+def stored_model(spark: SparkSession, data_dir: str) -> trees.StoredModel:
     """The stored model; raises when its trees or its feature order are missing."""
-    model = trees.load_tree_model(read_table(spark, data_dir, "tree_nodes"),
-                                  read_table(spark, data_dir, "model_features"))
-    if not model.trees or not model.features:
+    model = trees.StoredModel(read_table(spark, data_dir, "tree_nodes"),
+                              read_table(spark, data_dir, "model_features"))
+    if not model.spans or not model.features:
         raise FileNotFoundError("the stored model has no trees or no feature order")
     return model
 
@@ -35,7 +35,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return FJ.build_feature_table(spark, data_dir)
 
 
-def scored_features(features: DataFrame, model: trees.TreeModel) -> DataFrame:
+def scored_features(features: DataFrame, model: trees.TreeModel | trees.StoredModel) -> DataFrame:
     """Feature rows plus pair statistics, margin and probability."""
     with_stats = summaries.attach_pair_stats(features, summaries.pair_stats(features))
     return trees.score(with_stats, model)

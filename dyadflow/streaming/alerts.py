@@ -31,7 +31,7 @@ EPOCH = dt.date(1970, 1, 1)
 DAY = dt.timedelta(days=1)
 
 
-def days_on_alert(sums: DataFrame, model: trees.TreeModel, first: dt.date, last: dt.date,
+def days_on_alert(sums: DataFrame, model: trees.TreeModel | trees.StoredModel, first: dt.date, last: dt.date,
                   alert: float = settings.ALERT_LEVEL) -> DataFrame:
     """Pairs whose risk was above ``alert`` at the end of each day from ``first`` to ``last``."""
     rollup = materialize(panel.rollup_as_known(sums, first, last), "known_rollup")

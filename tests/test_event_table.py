@@ -40,6 +40,17 @@ def test_every_run_equals_a_fresh_collection(spark, scratch):
     assert rows_of(event_table.advance_event_window(spark, source)) == want
 
 
+def test_status_names_the_run_that_read_each_file(spark, scratch):
+    source = data_dir("sf0.1")
+    got = {r.file_name: r for r in event_table.event_table_status(spark, source, scratch).collect()}
+    want = {r.url.split("/")[-1]: r.status for r in collect.archive_status(spark, source).collect()}
+    assert {f: r.status for f, r in got.items()} == want
+    days = {r.read_on for r in got.values() if r.status in event_table.READ}
+    assert days == set(RUNS)
+    # A file is read by a run of its own day or later, and a missing one by none.
+    assert all(r.read_on is None if r.status == "missing" else r.read_on.strftime("%Y%m%d") >= f[:8] for f, r in got.items())
+
+
 def test_damaged_and_missing_files_are_taken_in_later(spark, scratch):
     source, root = data_dir("sf0.1"), os.path.join(scratch, "table")
     spark.read.parquet(os.path.join(source, "feed_manifest.parquet")).write.parquet(os.path.join(scratch, "a", "feed_manifest.parquet"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import math
 
@@ -138,7 +139,14 @@ def test_waterfall_shape(spark):
         assert r.running_total == pytest.approx(2 * margins[r.pair_id], abs=1e-9)
 
 
-def test_oversized_model_is_refused(spark):
-    nodes, feats = _model_frames(spark, GOLDEN, ["x0", "x1"])
-    with pytest.raises(ValueError):
-        T.load_tree_model(nodes, feats, max_nodes=3)
+def test_many_slices_equal_one(spark):
+    rng = np.random.default_rng(3)
+    nodes, feats = _model_frames(spark, _random_model(rng, n_trees=7), ["a", "b", "c", "d"])
+    x = spark.createDataFrame([(dt.date(2024, 1, 1), f"p{i}", *map(float, rng.normal(size=4))) for i in range(40)],
+                              "event_date date, pair_id string, a double, b double, c double, d double")
+    one, many = T.StoredModel(nodes, feats), T.StoredModel(nodes, feats, slice_nodes=20)
+    assert len(one.spans) == 1 < len(many.spans)
+    assert sum(len(part.trees) for part in many.slices()) == 7
+    for result, columns in ((T.score, ["margin"]), (T.explain, ["contribution", "base_value"])):
+        a, b = (result(x, m).toPandas()[columns].to_numpy() for m in (one, many))
+        assert len(a) and a == pytest.approx(b, abs=1e-12)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from dyadflow import settings
 from dyadflow.operators import cleaning
+from dyadflow.operators.validation import chronological_index
 from dyadflow.plans import features as FJ
 from dyadflow.session import broadcast_if_small, fresh_path, materialize
 from dyadflow.sources import archives as A
@@ -172,15 +173,29 @@ def collect_events_codebook_layout(spark: SparkSession, data_dir: str, table_roo
 LEDGER_SCHEMA = "file_name string, status string, members int, lines bigint, batch string"
 
 
+def _batch_archives(archives: DataFrame, files: DataFrame) -> DataFrame:
+    """The archives of ``files`` (``paths``), spread over the cluster.
+
+    The range of paths lets the scan skip files and row groups without any of them.  Neighbours
+    are stored together, so without the spread a few tasks would expand the whole batch."""
+    paths = files.select(F.explode("paths").alias("path"))
+    first, last, n = paths.agg(F.min("path"), F.max("path"), F.count("path")).first()
+    found = archives.filter(F.col("path").between(first, last)).join(broadcast_if_small(paths), "path", "left_semi")
+    return found.repartition(min(n, 2 * archives.sparkSession.sparkContext.defaultParallelism), "path")
+
+
 def collect_resumable(spark: SparkSession, data_dir: str, table_root: str | None = None,
                       files_per_batch: int = 64, max_batches: int | None = None,
                       as_of: dt.date = settings.DEFAULT_AS_OF, days_back: int = settings.DAYS_BACK,
                       layout: Sequence[int] = settings.JOB_LAYOUT) -> tuple[DataFrame, DataFrame]:
     """Collect file by file so that a stopped run can be restarted.
 
-    Files that have arrived are processed in batches, by name; the scan reads
-    only the archives of the batch.  Files still missing are reported once the
-    rest is done, and collected by a later run, once they are there.  A batch first writes its rows to
+    Files that have arrived are processed in batches, by name.  The first batch
+    takes ``files_per_batch`` files, and each later one as many as the call has
+    finished by then (never fewer than ``files_per_batch``): a long backlog needs
+    few batches, and a stop costs no more files than are already stored.  Files
+    still missing are reported once the rest is done, and collected by a later
+    run, once they are there.  A batch first writes its rows to
     ``rows/batch=<id>`` and then commits by writing its files' status to
     ``ledger/batch=<id>``.  A restart skips every file in the ledger, and
     readers take rows only of committed batches, so rows written by a batch
@@ -192,35 +207,32 @@ def collect_resumable(spark: SparkSession, data_dir: str, table_root: str | None
     root = table_root or fresh_path(spark, "resumable_events")
     rows_dir, ledger_dir = os.path.join(root, "rows"), os.path.join(root, "ledger")
     cutoff = settings.cutoff_text(as_of, days_back)
-    selected = _selected(spark, data_dir, as_of, days_back)
+    selected = materialize(_selected(spark, data_dir, as_of, days_back), "selected")
     names = selected.select("file_name").distinct()
     archives = read_table(spark, data_dir, "feed_archives")
     ledger = try_read(spark, ledger_dir, LEDGER_SCHEMA)
     arrived = archives.select(M.basename("path").alias("file_name"), "path").join(names, "file_name", "left_semi")
     if ledger is not None:
         arrived = arrived.join(ledger.select("file_name"), "file_name", "left_anti")
-    pending = materialize(arrived.groupBy("file_name").agg(F.collect_set("path").alias("paths")))
-    done, last, finished = 0, "", False
-    while max_batches is None or done < max_batches:
-        batch_rows = pending.filter(F.col("file_name") > last).orderBy("file_name").limit(files_per_batch).collect()
-        if not batch_rows:
-            finished = True
-            break
-        last = batch_rows[-1]["file_name"]
-        batch_files = spark.createDataFrame([(r["file_name"],) for r in batch_rows], "file_name string")
-        content = archives.filter(F.col("path").isin([p for r in batch_rows for p in r["paths"]]))
-        expanded = materialize(kept_expansion(
-            A.expand_archives(content.withColumn("file_name", M.basename("path")), layout), cutoff))
+    files = arrived.groupBy("file_name").agg(F.collect_set("path").alias("paths")) \
+                   .withColumn("file_date", F.substring("file_name", 1, 8))
+    pending = materialize(chronological_index(files, "file_date", "file_name"), "pending")
+    waiting, start, done = pending.count(), 0, 0
+    while start < waiting and (max_batches is None or done < max_batches):
+        end = start + max(files_per_batch, start)
+        batch_files = pending.filter(F.col("row_index").between(start, end - 1))
+        expanded = materialize(kept_expansion(A.expand_archives(_batch_archives(archives, batch_files), layout), cutoff))
         lines = A.archive_lines(expanded).withColumn("file_name", M.basename("path"))
         rows = lines.join(selected.select("file_name"), "file_name").select(*EVENT_COLUMNS)
         batch = new_version_id("b")
         write_new(rows, os.path.join(rows_dir, f"batch={batch}"))
         summaries = A.archive_summaries(expanded).withColumn("file_name", M.basename("path"))
-        status = (batch_files.join(summaries, "file_name", "left")
+        status = (batch_files.select("file_name").join(summaries, "file_name", "left")
                   .select("file_name", F.coalesce("status", F.lit("missing")).alias("status"),
                           F.col("members").cast("int"), F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")))
         write_new(status, os.path.join(ledger_dir, f"batch={batch}"))
-        done += 1
+        start, done = end, done + 1
+    finished = max_batches is None or done < max_batches
     ledger = try_read(spark, ledger_dir, LEDGER_SCHEMA)
     if ledger is None:
         ledger = spark.createDataFrame([], LEDGER_SCHEMA)

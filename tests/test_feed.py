@@ -136,6 +136,23 @@ def test_resume_after_stops_equals_one_shot(spark, scratch):
     assert again.count() == len(one_shot)
 
 
+def test_long_backlog_takes_few_batches(spark, scratch):
+    # Made-up feed: every archive of the small feed under 8 names, 7 minutes apart.
+    d = data_dir("sf0.01")
+    archives = spark.read.parquet(os.path.join(d, "feed_archives.parquet"))
+    slot = F.concat(F.regexp_extract("path", r"(\d{10})\d{4}\.export", 1), F.format_string("%02d00", F.col("k")))
+    copies = archives.crossJoin(spark.range(8).select((F.col("id") * 7).alias("k"))) \
+                     .withColumn("path", F.concat(F.lit("file:/data/feed/v2/"), slot, F.lit(".export.CSV.zip")))
+    copies.select(*archives.columns).write.parquet(os.path.join(scratch, "feed_archives.parquet"))
+    copies.select(F.concat(F.lit("1 made-up "), "path").alias("line")).write.parquet(os.path.join(scratch, "feed_manifest.parquet"))
+    one_shot = collect.collect_events(spark, scratch, os.path.join(scratch, "one"))
+    events, ledger = collect.collect_resumable(spark, scratch, os.path.join(scratch, "many"), files_per_batch=2)
+    files = ledger.count()
+    assert files > 40 and files == ledger.select("file_name").distinct().count()
+    assert ledger.select("batch").distinct().count() <= 6
+    assert sorted(map(str, events.collect())) == sorted(map(str, one_shot.collect()))
+
+
 def test_resume_ignores_uncommitted_batch(spark, scratch, monkeypatch):
     d = data_dir("sf0.01")
     root = os.path.join(scratch, "crash")

@@ -3,8 +3,8 @@ and save the model bundle.
 
 The labelled feature rows are numbered in time order (day, then pair) and
 cut into expanding folds; every fold trains only on rows before its test
-rows.  Fits run one after another on the driver's loop, each distributed
-over the cluster; only the fitted model and per-fold metrics come back.
+rows.  The folds are fitted side by side, each distributed over the
+cluster; only the fitted model and per-fold metrics come back.
 """
 
 from __future__ import annotations
@@ -205,7 +205,7 @@ def tune_risk_model(spark: SparkSession, data_dir: str, work_root: str | None =
         scored = M.predict(M.fit(train, depth=depth, step=step, **fit_kw), test)
         return validation.roc_auc(scored.withColumn("fold", F.lit(fold))).first()["auc"]
 
-    aucs = side_by_side(spark, validate, [(c, f) for c in candidates for f in folds], at_once=8)
+    aucs = side_by_side(spark, validate, [(c, f) for c in candidates for f in folds])
     n = len(folds)
     means = [sum(aucs[i * n:(i + 1) * n]) / n if n else None for i in range(len(candidates))]
     best = max(range(len(candidates)), key=lambda i: (means[i] or 0.0, -i))

@@ -62,7 +62,7 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def side_by_side(spark: SparkSession, work: Callable, items: Iterable, at_once: int = 4) -> list:
+def side_by_side(spark: SparkSession, work: Callable, items: Iterable, at_once: int = 8) -> list:
     """``[work(item) for item in items]`` with up to ``at_once`` calls at a time, for
     independent Spark jobs that are each too small to fill the cluster."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from dyadflow import settings
 from dyadflow.operators import model as M
 from dyadflow.operators import trees, validation
 from dyadflow.plans import training
+from dyadflow.session import side_by_side
 from dyadflow.sources.bundle import Bundle, gbt_tree_nodes, load_bundle, save_bundle
 from tests.conftest import data_dir
 
@@ -79,6 +81,11 @@ def test_cross_validation_reports_every_fold(spark):
     assert all(r.auc is None for r in training.cross_validate(one_class, 5, **FAST).collect())
 
 
+def test_all_folds_run_at_the_same_time(spark):
+    together = threading.Barrier(settings.N_FOLDS, timeout=20)
+    assert sorted(side_by_side(spark, lambda _: together.wait(), range(settings.N_FOLDS))) == list(range(settings.N_FOLDS))
+
+
 def test_leak_free_statistics_come_from_training_rows(spark):
     # Pair A is labelled 1 early and 0 late; pair C appears only in test rows.
     rows = [(i, "A", 1 if i < 6 else 0) for i in range(12)] + [(12 + i, "C", 1) for i in range(6)]

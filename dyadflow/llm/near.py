@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dyadflow.session import materialize, ship_package
+from dyadflow.session import broadcast_if_small, materialize, ship_package
 
 BANDS, ROWS = 20, 4  # a pair at 0.85 is missed with a chance of 4e-7
 
@@ -74,6 +74,11 @@ def _sets(batches):
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "s"])
 
 
+def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The shingles of the texts named in ``ids``; while these are few enough to broadcast, no text is shuffled."""
+    return docs.select("doc_id", "text").join(broadcast_if_small(ids), "doc_id", "left_semi").mapInArrow(_sets, "id long, s array<long>")
+
+
 def _beside(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` (a, b) with the shingles of both as ``sa`` and ``sb``."""
     return (pairs.join(sets.select(F.col("id").alias("b"), F.col("s").alias("sb")), "b")
@@ -145,7 +150,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     centre = members.join(weight, "rep").groupBy("band", "key").agg(F.max(F.struct("weight", (-F.col("rep")).alias("id"))).alias("c"))
     members = materialize(members.join(centre, ["band", "key"]).select("band", "key", "rep", (-F.col("c.id")).alias("a")), "members")
     ids = members.select(F.col("rep").alias("doc_id")).distinct()
-    sets = materialize(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(_sets, "id long, s array<long>"), "sets")
+    sets = materialize(_sets_of(docs, ids), "sets")
     links = materialize(_confirmed(members.where("a != rep").select("a", F.col("rep").alias("b")).distinct(), sets, percent), "links")
     root = components(links)
     placed = members.join(root, members.rep == root.id, "left").select("band", "key", "a", "rep", F.coalesce("root", "rep").alias("root"))

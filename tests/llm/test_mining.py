@@ -108,6 +108,18 @@ def test_weights_are_learned_where_they_help():
     assert weights[3].argmax() == 0 and weights[5].argmax() == 1 and np.allclose(weights.sum(1), 1)
 
 
+def test_texts_are_not_shuffled_to_find_candidates(spark, capsys):
+    docs = spark.createDataFrame([(i, f"made up text {i}") for i in range(20)], "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the ids were too many for the planner
+    try:
+        near._sets_of(docs, docs.where("doc_id < 3").select("doc_id").distinct()).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_near_duplicate_groups_equal_brute_force(spark):
     """A large group of copies edited so far that most pairs lie near the limit."""
     rng, base = random.Random(4), [f"w{i}" for i in range(90)]
